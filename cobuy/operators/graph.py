@@ -175,11 +175,17 @@ def cooccurrence(vectors: DataFrame, segment: Sequence[str] = SEGMENT, heavy_ite
     return _mirror(stats, segment, {"shared": F.col("shared")}, {"shared": F.col("shared")})
 
 
+def jaccard_measure(i: Column, n_a: Column, n_b: Column) -> Column:
+    """I / (n_a + n_b - I), rounded to single precision and widened to double."""
+    return single_precision_ratio(i, n_a + n_b - i)
+
+
 def jaccard(
     vectors: DataFrame,
     segment: Sequence[str] = SEGMENT,
     min_intersection: int | None = None,
     heavy_items: int = HEAVY_KEY_ITEMS,
+    measure=jaccard_measure,
 ) -> DataFrame:
     """Plain Jaccard for every co-bought ordered pair (no diagonal).
 
@@ -187,6 +193,10 @@ def jaccard(
     single precision widened to double. With ``min_intersection`` only pairs
     with I > min_intersection are kept, and items with at most that many
     actors are pruned before pairing (they cannot reach it).
+
+    ``measure(i, n_a, n_b)`` may replace the score with another set
+    similarity built from the same counts (cosine, overlap, lift...); it is
+    evaluated for both directions, with the item sizes swapped.
     """
     sizes = vectors.groupBy(*segment, "item").agg(F.count(F.lit(1)).alias("n"))
     if min_intersection is not None:
@@ -198,13 +208,11 @@ def jaccard(
     )
     if min_intersection is not None:
         stats = stats.where(F.col("i") > min_intersection)
-    union = F.col("n_a") + F.col("n_b") - F.col("i")
-    measures = {
-        "jaccard": single_precision_ratio(F.col("i"), union),
-        "intersection_size": F.col("i").cast("double"),
-        "union_size": union.cast("double"),
-    }
-    return _mirror(stats, segment, measures, measures)
+    i, n_a, n_b = F.col("i"), F.col("n_a"), F.col("n_b")
+    union = (n_a + n_b - i).cast("double")
+    forward = {"jaccard": measure(i, n_a, n_b), "intersection_size": i.cast("double"), "union_size": union}
+    backward = {"jaccard": measure(i, n_b, n_a), "intersection_size": i.cast("double"), "union_size": union}
+    return _mirror(stats, segment, forward, backward)
 
 
 def min_support(edges: DataFrame, min_intersection: int = 100) -> DataFrame:
@@ -322,6 +330,7 @@ def similarity_graph(
     dedupe: bool = False,
     include_self: bool = True,
     heavy_items: int = HEAVY_KEY_ITEMS,
+    measure=jaccard_measure,
 ) -> DataFrame:
     """The similarity job: scored edges plus the diagonal, above the support threshold.
 
@@ -333,7 +342,7 @@ def similarity_graph(
     """
     if not decay:
         vectors = item_vectors(df, segment, item, actor)
-        edges = jaccard(vectors, segment, min_intersection, heavy_items)
+        edges = jaccard(vectors, segment, min_intersection, heavy_items, measure)
         diag_sizes = vectors.groupBy(*segment, "item").agg(F.sum("m").alias("rows"))
     else:
         end = F.current_date() if end_day is None else end_day

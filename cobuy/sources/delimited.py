@@ -33,6 +33,22 @@ BULK_SALES_FIELDS = (
 
 QUARANTINE_COLUMNS = ("path", "line_no", "line", "reason")
 
+# Field positions (0-based) of the five positional layouts the similarity
+# job's inputs have used; pass one as ``positions`` to ``read_positional``.
+LAYOUTS = {
+    # country, region, actor, item, count, daypart
+    "documented": {"country": 0, "region": 1, "actor": 2, "item": 3, "purchases": 4, "daypart": 5},
+    # country, region, actor, item, (unused), daypart, day, qty
+    "dated": {"country": 0, "region": 1, "actor": 2, "item": 3, "daypart": 5, "day": 6, "qty": 7},
+    # country, region, daypart, actor, item, qty
+    "compact": {"country": 0, "region": 1, "daypart": 2, "actor": 3, "item": 4, "qty": 5},
+    # tx, country, region, customer, item, (unused), daypart
+    "basket": {"tx_id": 0, "country": 1, "region": 2, "customer_id": 3, "item_id": 4, "daypart": 6},
+    # country, region, actor, stamp, item, qty, day, hhmmss, daypart
+    "prepared": {"country": 0, "region": 1, "actor": 2, "stamp": 3, "item": 4, "qty": 5, "day": 6,
+                 "hhmmss": 7, "daypart": 8},
+}
+
 
 def parse_positional(
     lines: DataFrame,

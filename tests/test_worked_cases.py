@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from cobuy.functions.dates import age_days
 from cobuy.functions.dayparts import daypart_five, daypart_four
 from cobuy.operators import evaluate as ev
@@ -167,3 +169,25 @@ def test_hash_hold_out_depends_only_on_items(spark):
     expect = min(["a", "b", "c"], key=lambda x: hashlib.md5(f"t1|{x}".encode()).hexdigest())
     row = ev.hold_out(b, "hash").first()
     assert row.held_out == expect and row.seeds == sorted(set("abc") - {expect})
+
+
+def test_other_measure_through_the_hook(spark):
+    df = spark.createDataFrame(PLAIN_ROWS, SEG_SCHEMA)
+
+    def overlap(i, n_a, n_b):
+        return i.cast("double") / F.least(n_a, n_b)
+
+    e = edges_of(similarity_graph(df, min_intersection=0, measure=overlap))
+    assert e[("morning", "A", "B")] == (0.5, 1.0, 3.0)
+    assert e[("morning", "A", "A")] == (1.0, 3.0, 3.0)
+
+
+def test_all_positional_layouts_load(spark, scratch):
+    import os
+    from cobuy.sources.delimited import LAYOUTS, read_positional
+    path = os.path.join(scratch, "wide.csv")
+    with open(path, "w") as fh:
+        fh.write(",".join(f"f{i}" for i in range(9)) + "\n")
+    for name, positions in LAYOUTS.items():
+        row = read_positional(spark, path, positions).first().asDict()
+        assert row == {k: f"f{i}" for k, i in positions.items()}, name
