@@ -300,16 +300,16 @@ def decayed_jaccard(
             F.max(f"total{j}_b").alias(f"wb{j}"),
         ]
     stats = pairs.groupBy(*segment, "item_a", "item_b").agg(*aggs)
-    per_alpha = []
+    # Every (alpha, direction) row of a pair comes out of one generator.
+    variants = []
     for j, a in enumerate(alphas):
         wa, wb, iab, iba = F.col(f"wa{j}"), F.col(f"wb{j}"), F.col(f"iab{j}"), F.col(f"iba{j}")
-        fwd = {"intersection_size": iab, "union_size": wa + wb - iab}
-        bwd = {"intersection_size": iba, "union_size": wa + wb - iba}
-        one = _mirror(stats, segment, fwd, bwd).withColumn("alpha", F.lit(a))
-        per_alpha.append(one)
-    out = per_alpha[0]
-    for one in per_alpha[1:]:
-        out = out.unionByName(one)
+        for first, second, inter in (("item_a", "item_b", iab), ("item_b", "item_a", iba)):
+            variants.append(F.struct(
+                F.lit(a).alias("alpha"), F.col(first).alias("item_a"), F.col(second).alias("item_b"),
+                inter.alias("intersection_size"), (wa + wb - inter).alias("union_size"),
+            ))
+    out = stats.select(*segment, F.inline(F.array(*variants)))
     out = out.withColumn("jaccard", F.try_divide(F.col("intersection_size"), F.col("union_size")))
     keep = _finite_positive(F.col("jaccard"))
     if min_intersection is not None:

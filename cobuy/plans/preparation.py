@@ -162,7 +162,8 @@ def merge_late_lines(spark: SparkSession, sales: DataFrame, products: DataFrame,
     )
     staging = f"{table_path}_staging/{c1}_{c2}".replace(" ", "T").replace(":", "")
     merged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(staging)
-    staged = spark.read.parquet(staging)
+    # With an explicit schema an empty staging (nothing left to merge) reads as no rows.
+    staged = spark.read.schema(merged.schema).parquet(staging)
     with_conf = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -182,12 +183,15 @@ def merge_late_lines(spark: SparkSession, sales: DataFrame, products: DataFrame,
 def late_lines_merge(
     spark: SparkSession,
     data_dir: str,
-    cut1: str = "2026-06-01 00:00:00",
-    cut2: str = "2026-07-01 00:00:00",
+    cut1: str = "2026-06-01T00:00:00Z",
+    cut2: str = "2026-07-01T00:00:00Z",
     table_path: str | None = None,
 ) -> DataFrame:
     """Build the prepared table from lines loaded before ``cut1``, then merge [cut1, cut2).
 
+    Cut-offs are ISO instants; give a zone (``Z`` for UTC) so they do not
+    depend on the session time zone.
+
     Without ``table_path`` a fresh table folder is made under the checkpoint
     folder. The result equals a full preparation (all days) over lines loaded
     before ``cut2``.

@@ -333,7 +333,8 @@ def start_service_monitor(
     ``<root>/parts``, which also tells how often a transaction was called.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hour = F.date_trunc("hour", F.col("served_at"))
+        # Whole UTC hours, whatever the session time zone.
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("served_at")) / 3600) * 3600)
         part = batch.groupBy(hour.alias("hour"), "tx_id").agg(
             F.count(F.lit(1)).alias("calls"),
             F.count(F.when(F.col("status") != 200, 1)).alias("failures"),
