@@ -269,23 +269,3 @@ def approx_similarity_sketch(spark: SparkSession, data_dir: str, num_hashes: int
     """Estimated Jaccard of co-bought items from MinHash signatures and banding."""
     sigs = minhash_signatures(inputs.interactions(spark, data_dir), item="item", actor="actor", num_hashes=num_hashes)
     return minhash_similarity(sigs, bands=bands)
-
-
-def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.basket_size_quantiles(inputs.sales(spark, data_dir))
-
-
-def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.basket_size_distribution(inputs.sales(spark, data_dir))
-
-
-def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.duplicate_lines(inputs.sales(spark, data_dir))
-
-
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.late_arrivals(inputs.sales(spark, data_dir))
-
-
-def region_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.region_variants(inputs.sales(spark, data_dir))
