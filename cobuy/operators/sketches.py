@@ -1,7 +1,9 @@
 """Approximate measures from compact per-item sketches.
 
-Distinct reach uses HyperLogLog++ (``approx_count_distinct``), whose registers
-merge across partitions. Similarity uses MinHash signatures: for each of K
+Distinct reach uses HyperLogLog sketches (``hll_sketch_agg``), which merge
+across partitions, keep small sets as an exact list of hashed coupons and grow
+to at most 2**lg_k registers, so small counts are exact and large ones have a
+relative standard error of about 1.04 / sqrt(2**lg_k). Similarity uses MinHash signatures: for each of K
 independent hash functions the minimum hash of an item's actors, computed as
 K ``min`` aggregates (no actor lists are ever collected). The fraction of
 equal signature positions estimates the Jaccard similarity of two items.
@@ -18,13 +20,19 @@ from pyspark.sql import functions as F
 from cobuy import SEGMENT
 
 
+def reach_sketch(actor, lg_k: int = 14):
+    """Aggregate: HyperLogLog sketch of the distinct values of ``actor``."""
+    return F.hll_sketch_agg(F.col(actor) if isinstance(actor, str) else actor, lg_k)
+
+
 def item_reach(df: DataFrame, segment: Sequence[str] = SEGMENT, item: str = "item_id",
-               actor: str = "actor_id", rsd: float = 0.01) -> DataFrame:
+               actor: str = "actor_id", lg_k: int = 14) -> DataFrame:
     """(segment..., item, reach, rows): estimated distinct actors and exact row count."""
     rows = df.where(F.col(item).isNotNull() & F.col(actor).isNotNull())
-    return rows.groupBy(*segment, F.col(item).alias("item")).agg(
-        F.approx_count_distinct(actor, rsd).alias("reach"), F.count(F.lit(1)).alias("rows")
+    agg = rows.groupBy(*segment, F.col(item).alias("item")).agg(
+        reach_sketch(actor, lg_k).alias("_sketch"), F.count(F.lit(1)).alias("rows")
     )
+    return agg.select(*segment, "item", F.hll_sketch_estimate("_sketch").alias("reach"), "rows")
 
 
 def minhash_signatures(df: DataFrame, segment: Sequence[str] = SEGMENT, item: str = "item_id",
@@ -33,7 +41,7 @@ def minhash_signatures(df: DataFrame, segment: Sequence[str] = SEGMENT, item: st
     rows = df.where(F.col(item).isNotNull() & F.col(actor).isNotNull())
     mins = [F.min(F.xxhash64(F.lit(i), F.col(actor))).alias(f"_h{i}") for i in range(num_hashes)]
     agg = rows.groupBy(*segment, F.col(item).alias("item")).agg(
-        F.approx_count_distinct(actor, 0.01).alias("actors"), *mins
+        F.hll_sketch_estimate(reach_sketch(actor)).alias("actors"), *mins
     )
     return agg.select(*segment, "item", "actors", F.array(*[f"_h{i}" for i in range(num_hashes)]).alias("sig"))
 
