@@ -269,3 +269,31 @@ def approx_similarity_sketch(spark: SparkSession, data_dir: str, num_hashes: int
     """Estimated Jaccard of co-bought items from MinHash signatures and banding."""
     sigs = minhash_signatures(inputs.interactions(spark, data_dir), item="item", actor="actor", num_hashes=num_hashes)
     return minhash_similarity(sigs, bands=bands)
+
+
+def similarity_measures(spark: SparkSession, data_dir: str, min_intersection: int = 1) -> DataFrame:
+    """Several set similarities for every co-bought ordered item pair, side by side.
+
+    For items a, b of a segment with n_a and n_b distinct customers, I shared
+    ones and N customers in the segment: jaccard (single precision, as the
+    graph), cosine I / sqrt(n_a n_b), overlap I / min(n_a, n_b) and lift
+    I N / (n_a n_b). Pairs with I > min_intersection, both directions.
+    """
+    rows = _interactions(spark, data_dir)
+    vectors = g.item_vectors(rows)
+    edges = g.jaccard(vectors, min_intersection=min_intersection)
+    sizes = vectors.groupBy(*SEGMENT, "item").agg(F.count(F.lit(1)).alias("n"))
+    actors = vectors.groupBy(*SEGMENT).agg(F.count_distinct("actor").alias("segment_actors"))
+    key = F.struct(*SEGMENT)
+    sa = sizes.select(key.alias("_seg"), F.col("item").alias("item_a"), F.col("n").alias("n_a"))
+    sb = sizes.select(key.alias("_seg"), F.col("item").alias("item_b"), F.col("n").alias("n_b"))
+    seg = actors.select(key.alias("_seg"), "segment_actors")
+    e = edges.withColumn("_seg", key).join(sa, ["_seg", "item_a"]).join(sb, ["_seg", "item_b"]).join(seg, "_seg")
+    i = F.col("intersection_size")
+    n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")
+    return e.select(
+        *SEGMENT, "item_a", "item_b", i.cast("bigint").alias("shared"), "jaccard",
+        (i / F.sqrt(n_a * n_b)).alias("cosine"),
+        (i / F.least(n_a, n_b)).alias("overlap"),
+        (i * F.col("segment_actors") / (n_a * n_b)).alias("lift"),
+    )
