@@ -33,6 +33,7 @@ from cobuy import SEGMENT
 from cobuy.functions.dates import age_days, decay_weight
 from cobuy.functions.numbers import single_precision_ratio
 from cobuy.operators.joins import maybe_broadcast
+from cobuy.sources.workspace import work_root
 
 # An actor with more distinct items than this in one segment is split over
 # several pairing tasks.
@@ -94,11 +95,14 @@ def _diagonal(sizes: DataFrame, segment, rows_col: str) -> DataFrame:
 def _key_join(left: DataFrame, right: DataFrame, segment, extra: Sequence[str]) -> DataFrame:
     """Attach ``right``'s extra columns to ``left`` on (segment, item), nulls equal.
 
-    The right side is a per-item table; it is broadcast when its row count is
+    The right side is a per-item table. It is computed once and written as a
+    reliable checkpoint, so the size check and the join read the same small
+    files instead of recomputing it; it is broadcast when its row count is
     proven small, otherwise the join shuffles.
     """
     key = F.struct(*segment, "item")
-    r = right.select(key.alias("_sk"), *extra)
+    work_root(right.sparkSession)
+    r = right.select(key.alias("_sk"), *extra).checkpoint()
     return left.withColumn("_sk", key).join(maybe_broadcast(r), "_sk").drop("_sk")
 
 
