@@ -60,12 +60,12 @@ def bad_day_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.day_text_audit(inputs.interactions(spark, data_dir), day="day")
 
 
-def decay_weights(spark: SparkSession, data_dir: str, alpha: float = 0.01,
+def decay_weights(spark: SparkSession, data_dir: str, alpha: float = 0.0,
                   end_day: str = inputs.DEFAULT_END_DAY) -> DataFrame:
     return g.decay_weights(g.dated_vectors(_interactions(spark, data_dir)), alpha, end_day)
 
 
-def decayed_jaccard_pairs(spark: SparkSession, data_dir: str, alpha: float = 0.01,
+def decayed_jaccard_pairs(spark: SparkSession, data_dir: str, alpha: float = 0.0,
                           end_day: str = inputs.DEFAULT_END_DAY) -> DataFrame:
     dated = g.dated_vectors(_interactions(spark, data_dir))
     return g.decayed_jaccard(dated, [alpha], end_day).drop("alpha")
@@ -87,7 +87,7 @@ def decayed_affinity_graph(spark: SparkSession, data_dir: str, alpha: float = 0.
     return edges_with_text(spark, edges, new_run_dir(spark, "decayed_graph"), sep)
 
 
-def deduplicated_decay_graph(spark: SparkSession, data_dir: str, alpha: float = 0.01,
+def deduplicated_decay_graph(spark: SparkSession, data_dir: str, alpha: float = 0.0,
                              end_day: str = inputs.DEFAULT_END_DAY, min_intersection: int = 100) -> DataFrame:
     return g.similarity_graph(_interactions(spark, data_dir), min_intersection=min_intersection, decay=True,
                               alpha=alpha, end_day=end_day, dedupe=True)
