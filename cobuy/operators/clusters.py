@@ -1,10 +1,12 @@
 """Connected components of item graphs within segments.
 
-Min-label propagation over the links: every item starts with its own label,
-and each round every item takes the smallest label among itself and its
-neighbours. Rounds repeat until no label changes. Lineage is cut by a
-reliable checkpoint every few rounds, so a long run neither grows its plan
-without bound nor depends on lost executors' shuffle files.
+Min-label propagation with pointer jumping: every item starts labelled with
+the smallest of itself and its neighbours. Each round, every item takes the
+smallest label among itself and its neighbours, then jumps to its label's
+label, which shortens long chains geometrically instead of one hop per round.
+Rounds repeat until no label changes. Lineage is cut by a reliable checkpoint
+every few rounds, so a long run neither grows its plan without bound nor
+depends on lost executors' shuffle files.
 """
 
 from typing import Sequence
@@ -16,6 +18,20 @@ from cobuy import SEGMENT
 from cobuy.sources.workspace import work_root
 
 
+def _round(und: DataFrame, labels: DataFrame) -> DataFrame:
+    """One propagation step followed by one pointer jump; adds ``_changed``."""
+    nb = und.join(labels.select("_seg", F.col("item").alias("dst"), F.col("label").alias("nl")), ["_seg", "dst"])
+    prop = nb.groupBy("_seg", F.col("src").alias("item")).agg(F.min("nl").alias("nl"))
+    step = labels.join(prop, ["_seg", "item"], "left").select(
+        "_seg", "item", "label", F.least("label", F.coalesce("nl", "label")).alias("stepped")
+    )
+    hop = step.select("_seg", F.col("item").alias("stepped"), F.col("stepped").alias("jumped"))
+    jumped = step.join(hop, ["_seg", "stepped"], "left").select(
+        "_seg", "item", "label", F.least("stepped", F.coalesce("jumped", "stepped")).alias("new")
+    )
+    return jumped.select("_seg", "item", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_changed"))
+
+
 def connected_items(links: DataFrame, segment: Sequence[str] = SEGMENT, checkpoint_every: int = 3,
                     max_rounds: int = 1000) -> DataFrame:
     """(segment..., item, cluster, size) for every item with at least one link.
@@ -30,20 +46,14 @@ def connected_items(links: DataFrame, segment: Sequence[str] = SEGMENT, checkpoi
     und = und.checkpoint()
     labels = und.groupBy("_seg", "src").agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     labels = labels.withColumnRenamed("src", "item").checkpoint()
+    held = None
     for rnd in range(1, max_rounds + 1):
-        # Each item's new label: min over itself and its neighbours' labels.
-        nb = und.join(labels.select("_seg", F.col("item").alias("dst"), F.col("label").alias("nl")), ["_seg", "dst"])
-        prop = nb.groupBy("_seg", F.col("src").alias("item")).agg(F.min("nl").alias("nl"))
-        new = labels.join(prop, ["_seg", "item"], "left").select(
-            "_seg", "item", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed"),
-        )
-        if rnd % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.persist()
+        new = _round(und, labels)
+        new = new.checkpoint() if rnd % checkpoint_every == 0 else new.persist()
         changed = new.where(F.col("_changed")).limit(1).count() > 0
-        labels.unpersist()
+        if held is not None:
+            held.unpersist()
+        held = new
         labels = new.drop("_changed")
         if not changed:
             break
