@@ -18,15 +18,17 @@ Plan shape, chosen for data far larger than memory:
   Actors with more than ``heavy_items`` items in a segment are salted: their
   left rows spread over several buckets and their right rows are replicated
   per bucket, so one actor's quadratic pair work is split over many tasks.
-  Light actors join on the partitioning of the degree window itself, with no
-  further exchange.
+* One grouping-sets pass over the vectors yields both the per-item sizes and
+  the heavy actors. Only the small part (items, heavy actors) is written as a
+  reliable checkpoint; size checks, the item join and the diagonal read it.
+  Without heavy actors the pair join is a plain self-join on (segment, actor).
 * Per-item sizes travel with the rows into the pair aggregation, so union
   sizes need no join against the (large) pair table.
 """
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobuy import SEGMENT
@@ -92,17 +94,50 @@ def _diagonal(sizes: DataFrame, segment, rows_col: str) -> DataFrame:
     )
 
 
-def _key_join(left: DataFrame, right: DataFrame, segment, extra: Sequence[str]) -> DataFrame:
-    """Attach ``right``'s extra columns to ``left`` on (segment, item), nulls equal.
+def pairing_stats(
+    rows: DataFrame,
+    segment: Sequence[str],
+    keys: Sequence[str],
+    item_aggs: dict | None = None,
+    heavy_items: int = HEAVY_KEY_ITEMS,
+):
+    """Per-item aggregates and heavy keys from one pass over ``rows``.
+
+    ``rows`` has (segment..., item, keys...). Returns ``(items, heavy)``:
+    ``items`` has (segment..., item, n, <item_aggs>), n being the item's row
+    count, or is None when ``item_aggs`` is None; ``heavy`` has (_key,
+    _buckets) for the keys with more than ``heavy_items`` rows, or is None when
+    there are none. One grouping-sets aggregation computes both; only items and
+    heavy keys are kept, written once as a reliable checkpoint.
+    """
+    work_root(rows.sparkSession)
+    if item_aggs is None:
+        g = rows.groupBy(*segment, *keys).agg(F.count(F.lit(1)).alias("_k")).withColumn("_by_key", F.lit(1))
+    else:
+        g = rows.groupingSets([[*segment, "item"], [*segment, *keys]], *segment, "item", *keys).agg(
+            F.grouping("item").alias("_by_key"), F.count(F.lit(1)).alias("_k"),
+            *[c.alias(name) for name, c in item_aggs.items()],
+        )
+    g = g.where((F.col("_by_key") == 0) | (F.col("_k") > heavy_items)).checkpoint()
+    items = None
+    if item_aggs is not None:
+        items = g.where(F.col("_by_key") == 0).select(*segment, "item", F.col("_k").alias("n"), *item_aggs)
+    heavy = g.where(F.col("_by_key") == 1).select(
+        F.struct(*segment, *keys).alias("_key"), F.ceil(F.col("_k") / F.lit(heavy_items)).cast("int").alias("_buckets")
+    )
+    if heavy.limit(1).count() == 0:
+        heavy = None
+    return items, heavy
+
+
+def _item_join(left: DataFrame, items: DataFrame, segment, extra: Sequence[str]) -> DataFrame:
+    """Attach per-item columns to ``left`` on (segment, item), nulls equal.
 
-    The right side is a per-item table. It is computed once and written as a
-    reliable checkpoint, so the size check and the join read the same small
-    files instead of recomputing it; it is broadcast when its row count is
-    proven small, otherwise the join shuffles.
+    ``items`` is a small checkpointed table; it is broadcast when its row
+    count is proven small, otherwise the join shuffles.
     """
     key = F.struct(*segment, "item")
-    work_root(right.sparkSession)
-    r = right.select(key.alias("_sk"), *extra).checkpoint()
+    r = items.select(key.alias("_sk"), *extra)
     return left.withColumn("_sk", key).join(maybe_broadcast(r), "_sk").drop("_sk")
 
 
@@ -111,19 +146,20 @@ def unordered_pairs(
     segment: Sequence[str],
     keys: Sequence[str],
     carry: Sequence[str] = (),
-    heavy_items: int = HEAVY_KEY_ITEMS,
+    heavy: DataFrame | None = None,
     pair_filter=None,
 ) -> DataFrame:
     """Pairs of rows sharing segment and keys, once per unordered item pair.
 
     ``rows`` has (segment..., keys..., item, carry...), at most one row per
     (segment, keys, item). Output: (segment..., item_a, item_b, c_a..., c_b...)
-    with item_a < item_b. ``pair_filter(a, b)`` may restrict pairs further
-    inside the join. Null segment or key values match each other.
+    with item_a < item_b. ``heavy`` (from ``pairing_stats``) names keys whose
+    pair work is split over ``_buckets`` tasks. ``pair_filter(a, b)`` may
+    restrict pairs further inside the join. Null segment or key values match
+    each other.
     """
     key = F.struct(*segment, *keys).alias("_key")
     v = rows.select(key, "item", *carry)
-    v = v.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("_key")))
 
     def side(df, suffix, extra=()):
         cols = [F.col("item").alias(f"item_{suffix}")] + [F.col(c).alias(f"{c}_{suffix}") for c in carry]
@@ -138,19 +174,23 @@ def unordered_pairs(
             c = c & pair_filter(a, b)
         return c
 
-    # Light actors: both sides keep the window's partitioning on _key.
-    light = v.where(F.col("_k") <= heavy_items)
-    la, lb = side(light, "a"), side(light, "b")
-    light_pairs = la.join(lb, cond(la, lb, False)).drop("_key_b")
-
-    # Heavy actors: left rows spread over S buckets, right rows replicated.
-    heavy = v.where(F.col("_k") > heavy_items)
-    buckets = F.ceil(F.col("_k") / F.lit(heavy_items)).cast("int")
-    ha = side(heavy, "a", [F.pmod(F.xxhash64("item"), buckets).cast("int").alias("_salt")])
-    hb = side(heavy, "b", [F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_salt_b")])
-    heavy_pairs = ha.join(hb, cond(ha, hb, True)).drop("_key_b", "_salt", "_salt_b")
-
-    pairs = light_pairs.unionByName(heavy_pairs)
+    # Both sides of the light join read one exchange on _key, shuffled once.
+    if heavy is None:
+        light = v.repartition("_key")
+        la, lb = side(light, "a"), side(light, "b")
+        pairs = la.join(lb, cond(la, lb, False)).drop("_key_b")
+    else:
+        v = v.join(maybe_broadcast(heavy), "_key", "left")
+        light = v.where(F.col("_buckets").isNull()).repartition("_key")
+        la, lb = side(light, "a"), side(light, "b")
+        light_pairs = la.join(lb, cond(la, lb, False)).drop("_key_b")
+        # Heavy keys: left rows spread over the buckets, right rows replicated per bucket.
+        hv = v.where(F.col("_buckets").isNotNull())
+        buckets = F.col("_buckets")
+        ha = side(hv, "a", [F.pmod(F.xxhash64("item"), buckets).cast("int").alias("_salt")])
+        hb = side(hv, "b", [F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_salt_b")])
+        heavy_pairs = ha.join(hb, cond(ha, hb, True)).drop("_key_b", "_salt", "_salt_b")
+        pairs = light_pairs.unionByName(heavy_pairs)
     return pairs.select(*[F.col("_key")[s].alias(s) for s in segment], *[c for c in pairs.columns if c != "_key"])
 
 
@@ -169,7 +209,9 @@ def shared_actor_counts(
     heavy_items: int = HEAVY_KEY_ITEMS,
 ) -> DataFrame:
     """Unordered co-occurrence: (segment..., item_a, item_b, shared), item_a < item_b."""
-    pairs = unordered_pairs(vectors.select(*segment, "actor", "item"), segment, ["actor"], heavy_items=heavy_items)
+    rows = vectors.select(*segment, "actor", "item")
+    _, heavy = pairing_stats(rows, segment, ["actor"], None, heavy_items)
+    pairs = unordered_pairs(rows, segment, ["actor"], heavy=heavy)
     return pairs.groupBy(*segment, "item_a", "item_b").agg(F.count(F.lit(1)).alias("shared"))
 
 
@@ -190,6 +232,7 @@ def jaccard(
     min_intersection: int | None = None,
     heavy_items: int = HEAVY_KEY_ITEMS,
     measure=jaccard_measure,
+    stats=None,
 ) -> DataFrame:
     """Plain Jaccard for every co-bought ordered pair (no diagonal).
 
@@ -200,13 +243,16 @@ def jaccard(
 
     ``measure(i, n_a, n_b)`` may replace the score with another set
     similarity built from the same counts (cosine, overlap, lift...); it is
-    evaluated for both directions, with the item sizes swapped.
+    evaluated for both directions, with the item sizes swapped. ``stats`` may
+    pass a ``pairing_stats`` result computed by the caller.
     """
-    sizes = vectors.groupBy(*segment, "item").agg(F.count(F.lit(1)).alias("n"))
+    if stats is None:
+        stats = pairing_stats(vectors.select(*segment, "item", "actor"), segment, ["actor"], {}, heavy_items)
+    sizes, heavy = stats
     if min_intersection is not None:
         sizes = sizes.where(F.col("n") > min_intersection)
-    v = _key_join(vectors.select(*segment, "item", "actor"), sizes, segment, ["n"])
-    pairs = unordered_pairs(v, segment, ["actor"], carry=["n"], heavy_items=heavy_items)
+    v = _item_join(vectors.select(*segment, "item", "actor"), sizes, segment, ["n"])
+    pairs = unordered_pairs(v, segment, ["actor"], carry=["n"], heavy=heavy)
     stats = pairs.groupBy(*segment, "item_a", "item_b").agg(
         F.count(F.lit(1)).alias("i"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b")
     )
@@ -246,6 +292,24 @@ def _finite_positive(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")) & (c > 0)
 
 
+def _decay_base(dated: DataFrame, alphas, end_day, segment, dedupe: bool) -> DataFrame:
+    """Dated vectors with m (1 each under ``dedupe``) and one weight column per alpha."""
+    m = F.lit(1).cast("bigint") if dedupe else F.col("m")
+    age = age_days("day", end_day)
+    base = dated.select(*segment, "item", "actor", "day", m.alias("m"), age.alias("age"))
+    return base.select("*", *[decay_weight("age", a).alias(f"w{j}") for j, a in enumerate(alphas)])
+
+
+def decay_stats(dated: DataFrame, alphas: Iterable[float], end_day, segment: Sequence[str] = SEGMENT,
+                dedupe: bool = False, heavy_items: int = HEAVY_KEY_ITEMS):
+    """``pairing_stats`` of the decayed graph: per item total weights per alpha and rows."""
+    alphas = [float(a) for a in alphas]
+    base = _decay_base(dated, alphas, end_day, segment, dedupe)
+    aggs = {f"total{j}": F.sum(F.col("m") * F.col(f"w{j}")) for j in range(len(alphas))}
+    aggs["rows"] = F.sum("m")
+    return pairing_stats(base, segment, ["actor", "day"], aggs, heavy_items)
+
+
 def decayed_jaccard(
     dated: DataFrame,
     alphas: Iterable[float],
@@ -254,6 +318,7 @@ def decayed_jaccard(
     min_intersection: float | None = None,
     dedupe: bool = False,
     heavy_items: int = HEAVY_KEY_ITEMS,
+    stats=None,
 ) -> DataFrame:
     """Time-decayed Jaccard for every ordered pair sharing an event, per alpha.
 
@@ -269,13 +334,12 @@ def decayed_jaccard(
     ``min_intersection`` only I > min_intersection remains.
     """
     alphas = [float(a) for a in alphas]
-    m = F.lit(1).cast("bigint") if dedupe else F.col("m")
-    age = age_days("day", end_day)
-    base = dated.select(*segment, "item", "actor", "day", m.alias("m"), age.alias("age"))
+    base = _decay_base(dated, alphas, end_day, segment, dedupe)
     ws = [f"w{j}" for j in range(len(alphas))]
-    base = base.select("*", *[decay_weight("age", a).alias(w) for a, w in zip(alphas, ws)])
     Ws = [f"total{j}" for j in range(len(alphas))]
-    sizes = base.groupBy(*segment, "item").agg(*[F.sum(F.col("m") * F.col(w)).alias(W) for w, W in zip(ws, Ws)])
+    if stats is None:
+        stats = decay_stats(dated, alphas, end_day, segment, dedupe, heavy_items)
+    sizes, heavy = stats
     pair_filter = None
     if min_intersection is not None:
         big = None
@@ -292,9 +356,9 @@ def decayed_jaccard(
             def pair_filter(a, b):
                 return F.col("_big_a") | F.col("_big_b")
     extra = Ws + (["_big"] if pair_filter is not None else [])
-    v = _key_join(base.select(*segment, "item", "actor", "day", "m", *ws), sizes, segment, extra)
+    v = _item_join(base.select(*segment, "item", "actor", "day", "m", *ws), sizes, segment, extra)
     carry = ["m", *ws, *extra]
-    pairs = unordered_pairs(v, segment, ["actor", "day"], carry=carry, heavy_items=heavy_items, pair_filter=pair_filter)
+    pairs = unordered_pairs(v, segment, ["actor", "day"], carry=carry, heavy=heavy, pair_filter=pair_filter)
     aggs = []
     for j, w in enumerate(ws):
         aggs += [
@@ -303,7 +367,7 @@ def decayed_jaccard(
             F.max(f"total{j}_a").alias(f"wa{j}"),
             F.max(f"total{j}_b").alias(f"wb{j}"),
         ]
-    stats = pairs.groupBy(*segment, "item_a", "item_b").agg(*aggs)
+    pair_stats = pairs.groupBy(*segment, "item_a", "item_b").agg(*aggs)
     # Every (alpha, direction) row of a pair comes out of one generator.
     variants = []
     for j, a in enumerate(alphas):
@@ -313,7 +377,7 @@ def decayed_jaccard(
                 F.lit(a).alias("alpha"), F.col(first).alias("item_a"), F.col(second).alias("item_b"),
                 inter.alias("intersection_size"), (wa + wb - inter).alias("union_size"),
             ))
-    out = stats.select(*segment, F.inline(F.array(*variants)))
+    out = pair_stats.select(*segment, F.inline(F.array(*variants)))
     out = out.withColumn("jaccard", F.try_divide(F.col("intersection_size"), F.col("union_size")))
     keep = _finite_positive(F.col("jaccard"))
     if min_intersection is not None:
@@ -346,17 +410,19 @@ def similarity_graph(
     """
     if not decay:
         vectors = item_vectors(df, segment, item, actor)
-        edges = jaccard(vectors, segment, min_intersection, heavy_items, measure)
-        diag_sizes = vectors.groupBy(*segment, "item").agg(F.sum("m").alias("rows"))
+        rows = vectors.select(*segment, "item", "actor", "m")
+        stats = pairing_stats(rows, segment, ["actor"], {"rows": F.sum("m")}, heavy_items)
+        edges = jaccard(vectors, segment, min_intersection, heavy_items, measure, stats=stats)
     else:
         end = F.current_date() if end_day is None else end_day
         dated = dated_vectors(df, segment, item, actor, day)
-        edges = decayed_jaccard(dated, [alpha], end, segment, min_intersection, dedupe, heavy_items).drop("alpha")
-        rows = F.count(F.lit(1)) if dedupe else F.sum("m")
-        diag_sizes = dated.groupBy(*segment, "item").agg(rows.alias("rows"))
+        stats = decay_stats(dated, [alpha], end, segment, dedupe, heavy_items)
+        edges = decayed_jaccard(dated, [alpha], end, segment, min_intersection, dedupe, heavy_items,
+                                stats=stats).drop("alpha")
     if not include_self:
         return edges
-    diagonal = _diagonal(diag_sizes.where(F.col("rows") > min_intersection), segment, "rows")
+    # The diagonal counts raw rows (distinct events under dedupe), from the item stats.
+    diagonal = _diagonal(stats[0].where(F.col("rows") > min_intersection), segment, "rows")
     return edges.unionByName(diagonal)
 
 
@@ -375,9 +441,9 @@ def decayed_graphs(
     """Decayed graphs for several alphas from one pairing pass, with an ``alpha`` column."""
     alphas = [float(a) for a in alphas]
     dated = dated_vectors(df, segment, item, actor, day)
-    edges = decayed_jaccard(dated, alphas, end_day, segment, min_intersection, dedupe, heavy_items)
-    rows = F.count(F.lit(1)) if dedupe else F.sum("m")
-    sizes = dated.groupBy(*segment, "item").agg(rows.alias("rows")).where(F.col("rows") > min_intersection)
+    stats = decay_stats(dated, alphas, end_day, segment, dedupe, heavy_items)
+    edges = decayed_jaccard(dated, alphas, end_day, segment, min_intersection, dedupe, heavy_items, stats=stats)
+    sizes = stats[0].where(F.col("rows") > min_intersection)
     diagonal = _diagonal(sizes, segment, "rows").withColumn("_alphas", F.array(*[F.lit(a) for a in alphas]))
     diagonal = diagonal.select(F.explode("_alphas").alias("alpha"), *segment, *EDGE_COLUMNS)
     return edges.unionByName(diagonal)
