@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cobuy.operators import graph as g
 from cobuy.plans import evaluation, inputs
+from compare import normalized, spark_rows
 
 
 def rows(df):
@@ -18,7 +19,8 @@ def test_salting_heavy_actors_changes_nothing(spark, data_root):
     dec = g.similarity_graph(log, min_intersection=0, decay=True, alpha=0.05, end_day="2026-06-30")
     dec_salted = g.similarity_graph(log, min_intersection=0, decay=True, alpha=0.05, end_day="2026-06-30",
                                     heavy_items=2)
-    assert len(rows(dec)) == len(rows(dec_salted))
+    # Weighted sums may add in another order, so compare at 9 significant digits.
+    assert normalized(spark_rows(dec)) == normalized(spark_rows(dec_salted))
 
 
 def test_partition_count_does_not_matter(spark, data_root):
