@@ -246,6 +246,27 @@ def jaccard(
     evaluated for both directions, with the item sizes swapped. ``stats`` may
     pass a ``pairing_stats`` result computed by the caller.
     """
+    counts = pair_counts(vectors, segment, min_intersection, heavy_items, stats)
+    i, n_a, n_b = F.col("i"), F.col("n_a"), F.col("n_b")
+    union = (n_a + n_b - i).cast("double")
+    forward = {"jaccard": measure(i, n_a, n_b), "intersection_size": i.cast("double"), "union_size": union}
+    backward = {"jaccard": measure(i, n_b, n_a), "intersection_size": i.cast("double"), "union_size": union}
+    return _mirror(counts, segment, forward, backward)
+
+
+def pair_counts(
+    vectors: DataFrame,
+    segment: Sequence[str] = SEGMENT,
+    min_intersection: int | None = None,
+    heavy_items: int = HEAVY_KEY_ITEMS,
+    stats=None,
+) -> DataFrame:
+    """(segment..., item_a, item_b, i, n_a, n_b) once per co-bought pair, item_a < item_b.
+
+    i is the number of shared distinct actors and n_a, n_b the items' distinct
+    actors. With ``min_intersection`` only i > min_intersection is kept and
+    items that cannot reach it are pruned before pairing.
+    """
     if stats is None:
         stats = pairing_stats(vectors.select(*segment, "item", "actor"), segment, ["actor"], {}, heavy_items)
     sizes, heavy = stats
@@ -253,16 +274,12 @@ def jaccard(
         sizes = sizes.where(F.col("n") > min_intersection)
     v = _item_join(vectors.select(*segment, "item", "actor"), sizes, segment, ["n"])
     pairs = unordered_pairs(v, segment, ["actor"], carry=["n"], heavy=heavy)
-    stats = pairs.groupBy(*segment, "item_a", "item_b").agg(
+    counts = pairs.groupBy(*segment, "item_a", "item_b").agg(
         F.count(F.lit(1)).alias("i"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b")
     )
     if min_intersection is not None:
-        stats = stats.where(F.col("i") > min_intersection)
-    i, n_a, n_b = F.col("i"), F.col("n_a"), F.col("n_b")
-    union = (n_a + n_b - i).cast("double")
-    forward = {"jaccard": measure(i, n_a, n_b), "intersection_size": i.cast("double"), "union_size": union}
-    backward = {"jaccard": measure(i, n_b, n_a), "intersection_size": i.cast("double"), "union_size": union}
-    return _mirror(stats, segment, forward, backward)
+        counts = counts.where(F.col("i") > min_intersection)
+    return counts
 
 
 def min_support(edges: DataFrame, min_intersection: int = 100) -> DataFrame:
