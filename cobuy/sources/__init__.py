@@ -8,6 +8,8 @@ from cobuy.sources.delimited import (
     ingest_interaction_lines,
     load_bulk_lines,
     read_bulk_files,
+    load_table,
+    LAYOUTS,
 )
 from cobuy.sources.sinks import (
     edge_lines,
@@ -32,6 +34,8 @@ __all__ = [
     "ingest_interaction_lines",
     "load_bulk_lines",
     "read_bulk_files",
+    "load_table",
+    "LAYOUTS",
     "edge_lines",
     "write_lines",
     "write_edges",

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from cobuy.functions.numbers import INTEGER_TEXT
 from cobuy.functions.text import split_literal, strip_trailing_cr
+from cobuy.sources.sinks import append_to_table
 
 # Field positions of the documented interaction layout (comma separated,
 # no header): country, region, customer, item, purchase count, daypart.
@@ -210,3 +211,27 @@ def read_bulk_files(
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def load_table(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    schema: StructType,
+    sep: str = "\t",
+    header: bool = True,
+    null: str = "NULL",
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Append bulk delimited files to ``table``; rows that do not fit go to quarantine.
+
+    Each file's first line is skipped when ``header`` is set and ``null``
+    reads as null. Returns the table.
+    """
+    raw = read_bulk_files(spark, path, schema, sep, header, null).cache()
+    bad = F.col("_corrupt_record").isNotNull()
+    if quarantine_path is not None:
+        raw.where(bad).select(F.col("_corrupt_record").alias("line")).write.mode("append").parquet(quarantine_path)
+    append_to_table(raw.where(~bad).drop("_corrupt_record"), table)
+    raw.unpersist()
+    return spark.table(table)

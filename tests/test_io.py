@@ -100,3 +100,18 @@ def test_tables_and_stored_sql(spark, scratch):
     assert [r.k for r in out.collect()] == [1]
     spark.sql("DROP TABLE cobuy_test_table")
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_load_table_appends_and_quarantines(spark, scratch):
+    from cobuy.sources import load_table
+    path = os.path.join(scratch, "in")
+    os.makedirs(path)
+    # Made-up bulk file with one malformed row.
+    with open(os.path.join(path, "a.tsv"), "w") as f:
+        f.write("k\tv\n1\tNULL\nnot-a-number\tx\n3\ty\n")
+    schema = StructType([StructField("k", IntegerType()), StructField("v", StringType())])
+    t = load_table(spark, path, "cobuy_test_loaded", schema, quarantine_path=os.path.join(scratch, "q"))
+    load_table(spark, path, "cobuy_test_loaded", schema)
+    assert sorted((r.k, r.v) for r in t.collect()) == [(1, None), (1, None), (3, "y"), (3, "y")]
+    assert spark.read.parquet(os.path.join(scratch, "q")).count() == 1
+    spark.sql("DROP TABLE cobuy_test_loaded")

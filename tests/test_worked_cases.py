@@ -191,3 +191,17 @@ def test_all_positional_layouts_load(spark, scratch):
     for name, positions in LAYOUTS.items():
         row = read_positional(spark, path, positions).first().asDict()
         assert row == {k: f"f{i}" for k, i in positions.items()}, name
+
+
+def test_evaluate_any_recommender(spark):
+    # Made-up baskets and a recommender that always proposes the same two items.
+    lines = [("t1", "US", "WA", "c", "1", "", "m", 1), ("t1", "US", "WA", "c", "2", "", "m", 2),
+             ("t2", "US", "WA", "c", "3", "", "m", 3), ("t2", "US", "WA", "c", "4", "", "m", 4)]
+    bl = spark.createDataFrame(lines, "tx_id string, country string, region string, customer_id string, item_id string, spare string, daypart string, line_no bigint")
+
+    def fixed(requests):
+        return requests.select("request_id", F.explode(F.array(F.struct(F.lit(1).alias("rank"), F.lit("3").alias("item")),
+                                                               F.struct(F.lit(2).alias("rank"), F.lit("1").alias("item")))).alias("r")).select("request_id", "r.rank", "r.item")
+
+    rep = sorted((r.basket_size, r.position, r.hits, r.total) for r in ev.evaluate(bl, fixed).collect())
+    assert rep == [(2, 1, 1, 2), (2, 2, 1, 2)]
