@@ -26,18 +26,6 @@ def _write_batch(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         df.hint("rebalance").write.mode("overwrite").parquet(path)
 
 
-def _listed_days(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=value`` partition folders under ``path`` (a listing, no scan)."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = column + "="
-    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
-            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
-
-
 def _read_parts(spark: SparkSession, path: str) -> DataFrame | None:
     """Rows written so far under ``path``, or None when nothing has been written."""
     if not path_exists(spark, path):
@@ -65,36 +53,58 @@ def _file_stream(spark: SparkSession, source: str, schema: StructType, max_files
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
-# Preparation ---------------------------------------------------------------
+# Preparation and daily totals -----------------------------------------------
+#
+# Lines arrive in load order, so after batch n every line still to come was
+# loaded after mark(n), the largest load time seen so far. A day is finished
+# once its cut-off (end of day plus the lateness) is below that mark: any
+# later line of it would be late. Batch n therefore emits exactly the days
+# whose cut-off lies in [mark(n-1), mark(n)), into its own output folder, and
+# closing a bounded replay emits the days from the last mark on.
+
+def _progress(spark: SparkSession, root: str, batch_id: int, batch_max):
+    """(previous mark, mark) of the load clock, recorded per batch."""
+    prev = None
+    seen = _read_parts(spark, f"{root}/progress")
+    if seen is not None:
+        prev = seen.where(F.col("batch_id") < batch_id).agg(F.max("loaded_max")).first()[0]
+    mark = prev if batch_max is None or (prev is not None and prev > batch_max) else batch_max
+    entry = spark.createDataFrame([(mark,)], "loaded_max timestamp")
+    _write_batch(entry, f"{root}/progress/batch_id={batch_id}")
+    return prev, mark
+
+
+def _last_mark(spark: SparkSession, root: str):
+    seen = _read_parts(spark, f"{root}/progress")
+    return None if seen is None else seen.agg(F.max("loaded_max")).first()[0]
+
+
+def _week(day_col: str):
+    return F.date_trunc("week", F.col(day_col)).cast("date")
+
+
+def _finishing(parts: DataFrame, day_col: str, lateness_days: int, lo, hi) -> DataFrame:
+    """Rows of days whose cut-off lies in [lo, hi); None bounds are open."""
+    deadline = _deadline(day_col, lateness_days)
+    out = parts
+    if lo is not None:
+        out = out.where(deadline >= F.lit(lo))
+        # Prune week partitions that end before the first possible day.
+        first_day = F.date_sub(F.to_date(F.lit(lo)), lateness_days + 2)
+        out = out.where(F.col("week") >= F.date_trunc("week", first_day).cast("date"))
+    if hi is not None:
+        out = out.where(deadline < F.lit(hi))
+    return out
 
-def _emit_finished_days(spark: SparkSession, root: str, watermark, lateness_days: int, everything: bool) -> None:
-    """Append the groups of days whose cut-off has passed (or all days) to the prepared table."""
+
+def _emit_prepared(spark: SparkSession, root: str, lateness_days: int, lo, hi, name: str) -> None:
     parts = _read_parts(spark, f"{root}/partials")
     if parts is None:
         return
-    done = _listed_days(spark, f"{root}/prepared", "day")
-    ready = parts if everything else parts.where(_deadline("day", lateness_days) < F.lit(watermark))
-    if done:
-        ready = ready.where(~F.col("day").isin([F.lit(d).cast("date") for d in done]))
+    ready = _finishing(parts, "day", lateness_days, lo, hi)
     groups = ready.groupBy(*PREPARED_KEY).agg(F.sum("qty").cast("bigint").alias("qty"))
     groups = groups.withColumn("daypart", daypart_five("hhmmss"))
-    cols = ["country", "region", "actor", "stamp", "item", "qty", "hhmmss", "daypart", "day"]
-    groups.select(*cols).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(
-        f"{root}/prepared"
-    )
-
-
-def _progress(spark: SparkSession, root: str, batch_id: int, batch_max) -> object:
-    """Largest load time seen up to this batch, recorded per batch."""
-    prev = _read_parts(spark, f"{root}/progress")
-    mark = batch_max
-    if prev is not None:
-        earlier = prev.where(F.col("batch_id") < batch_id).agg(F.max("loaded_max")).first()[0]
-        if earlier is not None and (mark is None or earlier > mark):
-            mark = earlier
-    entry = spark.createDataFrame([(mark,)], "loaded_max timestamp")
-    _write_batch(entry, f"{root}/progress/batch_id={batch_id}")
-    return mark
+    _write_batch(groups, f"{root}/prepared/emit={name}")
 
 
 def start_prepare(
@@ -112,9 +122,9 @@ def start_prepare(
     Lines loaded after the end of their business day (UTC) plus
     ``lateness_days`` are late: they are written unchanged to ``<root>/late``
     and never reach the result. On-time lines are matched to the cleaned
-    catalogue and summed per group within the batch (``<root>/partials``).
-    Once the load clock passes a day's cut-off, that day's groups are
-    appended to ``<root>/prepared`` (partitioned by day), once.
+    catalogue and summed per group within the batch (``<root>/partials``,
+    by week). Once the load clock passes a day's cut-off, that day's groups
+    are appended to ``<root>/prepared``, once.
     """
     catalog = prep.clean_catalog(products)
 
@@ -123,13 +133,12 @@ def start_prepare(
         batch = batch.withColumn("_late", late).persist()
         _write_batch(batch.where("_late").drop("_late"), f"{root}/late/batch_id={batch_id}")
         on_time = batch.where(~F.col("_late")).drop("_late")
-        joined = prep.attach_products(on_time, catalog)
-        partial = prep.sum_quantities(joined)
-        _write_batch(partial, f"{root}/partials/batch_id={batch_id}", ["day"])
-        mark = _progress(spark, root, batch_id, batch.agg(F.max("loaded_at")).first()[0])
+        partial = prep.sum_quantities(prep.attach_products(on_time, catalog)).withColumn("week", _week("day"))
+        _write_batch(partial, f"{root}/partials/batch_id={batch_id}", ["week"])
+        prev, mark = _progress(spark, root, batch_id, batch.agg(F.max("loaded_at")).first()[0])
         batch.unpersist()
         if mark is not None:
-            _emit_finished_days(spark, root, mark, lateness_days, everything=False)
+            _emit_prepared(spark, root, lateness_days, prev, mark, str(batch_id))
 
     stream = _file_stream(spark, source, schema, max_files_per_trigger)
     return _start(stream, handle, f"{root}/_checkpoint", available_now, None)
@@ -137,7 +146,7 @@ def start_prepare(
 
 def close_prepare(spark: SparkSession, root: str, lateness_days: int = 7) -> None:
     """After a bounded replay has ended, emit the days still open."""
-    _emit_finished_days(spark, root, None, lateness_days, everything=True)
+    _emit_prepared(spark, root, lateness_days, _last_mark(spark, root), None, "closed")
 
 
 def prepare_result(spark: SparkSession, root: str) -> DataFrame:
@@ -147,28 +156,20 @@ def prepare_result(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Daily totals --------------------------------------------------------------
-
 TOTALS_KEY = ("store_country", "store_region", "trans_date", "daypart")
 
 
-def _emit_finished_totals(spark: SparkSession, root: str, watermark, lateness_days: int, everything: bool) -> None:
+def _emit_totals(spark: SparkSession, root: str, lateness_days: int, lo, hi, name: str) -> None:
     parts = _read_parts(spark, f"{root}/partials")
     if parts is None:
         return
-    done = _listed_days(spark, f"{root}/totals", "trans_date")
-    ready = parts if everything else parts.where(_deadline("trans_date", lateness_days) < F.lit(watermark))
-    if done:
-        ready = ready.where(~F.col("trans_date").isin([F.lit(d).cast("date") for d in done]))
+    ready = _finishing(parts, "trans_date", lateness_days, lo, hi)
     totals = ready.groupBy(*TOTALS_KEY).agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("units").cast("bigint").alias("units"),
         F.count_distinct("tx_stamp").alias("transactions"),
     )
-    cols = ["store_country", "store_region", "daypart", "lines", "units", "transactions", "trans_date"]
-    totals.select(*cols).hint("rebalance", "trans_date").write.mode("append").partitionBy("trans_date").parquet(
-        f"{root}/totals"
-    )
+    _write_batch(totals, f"{root}/totals/emit={name}")
 
 
 def start_daily_totals(
@@ -194,23 +195,24 @@ def start_daily_totals(
         on_time = batch.where(~F.col("_late")).withColumn("daypart", daypart_five("hhmmss"))
         partial = on_time.groupBy(*TOTALS_KEY, "tx_stamp").agg(
             F.count(F.lit(1)).alias("lines"), F.sum("line_qty").alias("units")
-        )
-        _write_batch(partial, f"{root}/partials/batch_id={batch_id}", ["trans_date"])
-        mark = _progress(spark, root, batch_id, batch.agg(F.max("loaded_at")).first()[0])
+        ).withColumn("week", _week("trans_date"))
+        _write_batch(partial, f"{root}/partials/batch_id={batch_id}", ["week"])
+        prev, mark = _progress(spark, root, batch_id, batch.agg(F.max("loaded_at")).first()[0])
         batch.unpersist()
         if mark is not None:
-            _emit_finished_totals(spark, root, mark, lateness_days, everything=False)
+            _emit_totals(spark, root, lateness_days, prev, mark, str(batch_id))
 
     stream = _file_stream(spark, source, schema, max_files_per_trigger)
     return _start(stream, handle, f"{root}/_checkpoint", available_now, None)
 
 
 def close_daily_totals(spark: SparkSession, root: str, lateness_days: int = 7) -> None:
-    _emit_finished_totals(spark, root, None, lateness_days, everything=True)
+    """After a bounded replay has ended, emit the days still open."""
+    _emit_totals(spark, root, lateness_days, _last_mark(spark, root), None, "closed")
 
 
 def daily_totals_result(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/totals").select(
+    return _read_parts(spark, f"{root}/totals").select(
         "store_country", "store_region", "trans_date", "daypart", "lines", "units", "transactions"
     )
 
