@@ -1,6 +1,7 @@
 """Landing-area ingestion: delimited lines into typed tables, with quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cobuy.plans import inputs
 from cobuy.sources.delimited import ingest_interaction_lines, load_bulk_lines
@@ -18,9 +19,12 @@ def bulk_load_exports(spark: SparkSession, data_dir: str, table: str | None = No
     """
     run = new_run_dir(spark, "bulk_load")
     name = table or unique_table_name("sales_lines")
-    rows, quarantine = load_bulk_lines(inputs.feed_lines(spark, data_dir))
+    # Parse once; the rows and the quarantine are both written from it.
+    lines = inputs.feed_lines(spark, data_dir).where(F.col("path").endswith(".tsv")).persist()
+    rows, quarantine = load_bulk_lines(lines)
     quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine")
     append_to_table(rows, name, table_path or (None if table else f"{run}/table"))
+    lines.unpersist()
     return spark.table(name)
 
 
@@ -31,6 +35,9 @@ def interaction_feed_ingest(spark: SparkSession, data_dir: str, table: str | Non
     text and reason. Returns the new table.
     """
     run = new_run_dir(spark, "interaction_ingest")
-    rows, quarantine = ingest_interaction_lines(inputs.feed_lines(spark, data_dir))
+    lines = inputs.feed_lines(spark, data_dir).where(F.col("path").endswith(".csv")).persist()
+    rows, quarantine = ingest_interaction_lines(lines)
     quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine")
-    return materialize(rows, table or unique_table_name("interactions"), f"{run}/table")
+    out = materialize(rows, table or unique_table_name("interactions"), f"{run}/table")
+    lines.unpersist()
+    return out
