@@ -267,32 +267,40 @@ def start_pair_counts(
     item: str = "item_id",
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    state_buckets: int = 32,
 ) -> StreamingQuery:
     """Keep shared-customer counts of item pairs up to date as rows arrive.
 
     State is the set of distinct (segment, actor, item) seen so far, stored
-    per batch under ``<root>/vectors``. A batch adds only items new for an
-    actor; each new item pairs once with the actor's earlier items and with
-    the other new ones, and those +1 contributions go to ``<root>/deltas``.
-    A replayed batch reads only state from earlier batches, so it rewrites
-    exactly the same output.
+    per batch under ``<root>/vectors`` and partitioned by a hash bucket of
+    (segment, actor), so a batch reads only the state buckets its actors fall
+    in. A batch adds only items new for an actor; each new item pairs once
+    with the actor's earlier items and with the other new ones, and those +1
+    contributions go to ``<root>/deltas``. A replayed batch reads only state
+    from earlier batches, so it rewrites exactly the same output.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col(actor).isNotNull() & F.col(item).isNotNull()).select(
             *segment, F.col(actor).alias("actor"), F.col(item).alias("item")
         ).distinct()
-        key = F.struct(*segment, "actor", "item")
+        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*segment, "actor"), F.lit(state_buckets)))
+        # The touched buckets: at most state_buckets small integers.
+        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+        if not touched:
+            return
         state = _read_parts(spark, f"{root}/vectors")
         if state is not None:
-            seen = state.where(F.col("batch_id") < batch_id).select(key.alias("_k"))
-            rows = rows.withColumn("_k", key).join(seen, "_k", "left_anti").drop("_k")
-        _write_batch(rows, f"{root}/vectors/batch_id={batch_id}")
+            state = state.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
+        key = F.struct(*segment, "actor", "item")
+        if state is not None:
+            rows = rows.withColumn("_k", key).join(state.select(key.alias("_k")), "_k", "left_anti").drop("_k")
+        _write_batch(rows, f"{root}/vectors/batch_id={batch_id}", ["bucket"])
         fresh = _read_parts(spark, f"{root}/vectors/batch_id={batch_id}")
         if fresh is None:
             return
-        fresh = fresh.withColumn("new", F.lit(True))
+        fresh = fresh.drop("bucket").withColumn("new", F.lit(True))
         if state is not None:
-            old = state.where(F.col("batch_id") < batch_id).drop("batch_id").withColumn("new", F.lit(False))
+            old = state.drop("batch_id", "bucket").withColumn("new", F.lit(False))
             actors = fresh.select(*segment, "actor").distinct()
             k2 = F.struct(*segment, "actor")
             old = old.withColumn("_a", k2).join(actors.select(k2.alias("_a")), "_a", "left_semi").drop("_a")
