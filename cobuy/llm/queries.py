@@ -1,18 +1,29 @@
 """Jobs over a data folder: each applies one text operation to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.llm.decontamination import benchmark_hits
+from cobuy.llm.languages import fit_languages, predict_languages
 from cobuy.llm.mixing import mix_plan
 from cobuy.llm.near_duplicates import near_duplicates
+from cobuy.llm.personal_data import FORMATS, personal_data, span_list
 from cobuy.llm.sharding import into_shards
 from cobuy.llm.substrings import without_repeats
+from cobuy.llm.toxicity import fit_toxicity, score_toxicity
+from cobuy.llm.vectors import nearest_vectors
+from cobuy.llm.web_pages import page_texts
 from cobuy.sources.tables import read_table
 
 SHARDS = 40
 # Bytes that a stored row takes besides its text.
 ROW_BYTES = 16
+TOXIC_FROM = 0.7
+
+
+def _fold(doc_id: str, folds: int) -> Column:
+    """The fold of a document: the checksum of its id as text decides."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(-1))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +61,39 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words cut from each document because an earlier one has the passage, and a digest of the rest."""
     cut = without_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def page_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return page_texts(read_table(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; a third of them is held out from learning."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    grammar = fit_toxicity(docs, labels.where(_fold("doc_id", 3) != 1))
+    return score_toxicity(docs, grammar).select(
+        "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a fifth of them is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_languages(docs, _fold("doc_id", 5) != 0)
+    found = predict_languages(docs.select("doc_id", "text"), model).withColumn("doc_id", F.col("doc.doc_id"))
+    return found.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed formats, their digest, and all spans."""
+    found = personal_data(read_table(spark, data_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
+              for k, (name, *_) in enumerate(FORMATS)]
+    return found.select("doc_id", *counts, F.sha2(span_list("base"), 256).alias("base_sha256"), span_list("spans").alias("spans"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
