@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from cobuy.sources.workspace import work_root
 
 LINKS = 16
-BEAM = 96
-SHARD_ROWS = 20_000
+BEAM = 320
+SHARD_ROWS = 10_000
 QUERY_ROWS = 50_000
 
 
