@@ -3,7 +3,7 @@
 from cobuy.functions.dates import age_days, decay_weight, leading_date, day_text_kind
 from cobuy.functions.dayparts import daypart_five, daypart_four, daypart
 from cobuy.functions.numbers import integer_value, single_precision_ratio
-from cobuy.functions.text import double_text, strip_trailing_cr, split_literal, null_text
+from cobuy.functions.text import double_text, strip_trailing_cr, split_literal
 
 __all__ = [
     "age_days",
@@ -18,5 +18,4 @@ __all__ = [
     "double_text",
     "strip_trailing_cr",
     "split_literal",
-    "null_text",
 ]

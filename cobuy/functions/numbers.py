@@ -19,12 +19,6 @@ def integer_value(text) -> Column:
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
 
 
-def integer_or_null(text, type_: str = "int") -> Column:
-    """Integer text converted to ``type_``; null when not a (fitting) integer."""
-    t = as_column(text)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast(type_))
-
-
 def single_precision_ratio(numerator, denominator) -> Column:
     """numerator / denominator rounded to single precision, widened to double.
 

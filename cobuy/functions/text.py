@@ -23,8 +23,3 @@ def double_text(value) -> Column:
     E notation (``1.0E-4``), as Java prints doubles.
     """
     return as_column(value).cast("double").cast("string")
-
-
-def null_text(value, null: str = "NULL") -> Column:
-    """Text of a value for bulk files: null becomes ``null``; empty text stays empty."""
-    return F.coalesce(as_column(value).cast("string"), F.lit(null))

@@ -9,6 +9,7 @@ every few rounds, so a long run neither grows its plan without bound nor
 depends on lost executors' shuffle files.
 """
 
+from itertools import count
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,8 +33,7 @@ def _round(und: DataFrame, labels: DataFrame) -> DataFrame:
     return jumped.select("_seg", "item", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_changed"))
 
 
-def connected_items(links: DataFrame, segment: Sequence[str] = SEGMENT, checkpoint_every: int = 3,
-                    max_rounds: int = 1000) -> DataFrame:
+def connected_items(links: DataFrame, segment: Sequence[str] = SEGMENT, checkpoint_every: int = 3) -> DataFrame:
     """(segment..., item, cluster, size) for every item with at least one link.
 
     ``links`` has (segment..., item_a, item_b); direction is ignored. The
@@ -47,7 +47,7 @@ def connected_items(links: DataFrame, segment: Sequence[str] = SEGMENT, checkpoi
     labels = und.groupBy("_seg", "src").agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     labels = labels.withColumnRenamed("src", "item").checkpoint()
     held = None
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         new = _round(und, labels)
         new = new.checkpoint() if rnd % checkpoint_every == 0 else new.persist()
         changed = new.where(F.col("_changed")).limit(1).count() > 0

@@ -282,21 +282,6 @@ def pair_counts(
     return counts
 
 
-def min_support(edges: DataFrame, min_intersection: int = 100) -> DataFrame:
-    """Keep edges with a positive score and intersection strictly above the threshold."""
-    return edges.where((F.col("jaccard") > 0) & (F.col("intersection_size") > min_intersection))
-
-
-def with_age(df: DataFrame, end_day, day: str = "day") -> DataFrame:
-    """Add ``age``: whole days from the row's day text to ``end_day`` (0 when unreadable)."""
-    return df.withColumn("age", age_days(day, end_day))
-
-
-def with_decay(df: DataFrame, alpha: float, age: str = "age") -> DataFrame:
-    """Add ``w`` = exp(-alpha * age)."""
-    return df.withColumn("w", decay_weight(age, alpha))
-
-
 def decay_weights(dated: DataFrame, alpha: float, end_day, segment: Sequence[str] = SEGMENT) -> DataFrame:
     """Per (segment, item): total decayed weight sum(m * w) and raw row count."""
     w = decay_weight(age_days("day", end_day), alpha)

@@ -1,8 +1,6 @@
-"""Join helpers: size-checked broadcast and null-safe key lists."""
+"""Size-checked broadcast of join sides."""
 
-from typing import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A dimension side is broadcast only when it provably has at most this many rows.
@@ -21,12 +19,3 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     (or adaptive execution converts it once real sizes are known).
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Equality of the given columns in which null equals null."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

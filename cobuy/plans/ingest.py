@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobuy.operators.graph import similarity_graph
 from cobuy.plans import inputs
+from cobuy.plans.outputs import edges_with_text
 from cobuy.sources.delimited import ingest_interaction_lines, load_bulk_lines
 from cobuy.sources.sinks import append_to_table, materialize
 from cobuy.sources.workspace import new_run_dir, unique_table_name
@@ -19,7 +21,6 @@ def bulk_load_exports(spark: SparkSession, data_dir: str, table: str | None = No
     """
     run = new_run_dir(spark, "bulk_load")
     name = table or unique_table_name("sales_lines")
-    # Parse once; the rows and the quarantine are both written from it.
     lines = inputs.feed_lines(spark, data_dir).where(F.col("path").endswith(".tsv")).persist()
     rows, quarantine = load_bulk_lines(lines)
     quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine")
@@ -41,3 +42,15 @@ def interaction_feed_ingest(spark: SparkSession, data_dir: str, table: str | Non
     out = materialize(rows, table or unique_table_name("interactions"), f"{run}/table")
     lines.unpersist()
     return out
+
+
+def feed_affinity_graph(spark: SparkSession, data_dir: str, min_intersection: int = 100) -> DataFrame:
+    """Build the customer item graph straight from landed comma-separated interaction files.
+
+    Lines are parsed into a table first. Malformed ones are written with path,
+    line number, text and reason to a quarantine folder and affect no score.
+    The edges are also written as headerless delimited text.
+    """
+    rows = interaction_feed_ingest(spark, data_dir)
+    edges = similarity_graph(rows, min_intersection=min_intersection)
+    return edges_with_text(spark, edges, new_run_dir(spark, "feed_graph"))

@@ -127,57 +127,67 @@ def _prepared_by_load(sales: DataFrame, products: DataFrame, lo, hi) -> DataFram
     return prep.prepare(sales.where(window), products, days=None)
 
 
+def _record(spark: SparkSession, ledger: str, cut1, cut2, state: str) -> None:
+    entry = spark.range(1).select(_ts(cut1).alias("cut1"), _ts(cut2).alias("cut2"), F.lit(state).alias("state"),
+                                  F.current_timestamp().alias("recorded_at"))
+    entry.write.mode("append").parquet(ledger)
+
+
+def _staging(table_path: str, cut1: dt.datetime, cut2: dt.datetime) -> str:
+    return f"{table_path}_staging/{cut1:%Y%m%dT%H%M%S%f}_{cut2:%Y%m%dT%H%M%S%f}"
+
+
+def _publish(spark: SparkSession, table_path: str, ledger: str, cut1: dt.datetime, cut2: dt.datetime) -> None:
+    """Replace the staged days in the table, then record the range as merged."""
+    staged = spark.read.schema(spark.read.parquet(table_path).schema).parquet(_staging(table_path, cut1, cut2))
+    staged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "day").parquet(table_path)
+    _record(spark, ledger, cut1, cut2, "merged")
+
+
 def merge_late_lines(spark: SparkSession, sales: DataFrame, products: DataFrame, table_path: str,
                      cut1, cut2) -> None:
     """Upsert the lines loaded in [cut1, cut2) into the prepared table at ``table_path``.
 
     The table is Parquet partitioned by ``day``; each row carries
-    ``loaded_through``, the load-time bound its partition includes. The merge
-    re-sums only the day partitions the batch touches and that do not yet
-    include ``cut2``, stages them, then overwrites just those partitions. A
-    ledger beside the table records merged ranges. A rerun of a recorded
-    range does nothing, and a run stopped midway resumes: partitions already
-    rewritten are skipped.
+    ``loaded_through``, the load-time bound of its last update. The merge sums
+    the touched days anew into a staging folder, records in a ledger that they
+    are staged, replaces just those days, and records the range as merged.
+
+    A run stopped before the ledger's first entry has not changed the table. A
+    run stopped later is finished from the staged days, never from the table,
+    which may then lack a day; any later merge does that first. Ranges already
+    included add nothing. A range must start where the table ends; another one
+    raises ``ValueError``, because the table could not tell what it lacks.
     """
     ledger = f"{table_path}_merged_ranges"
-    c1, c2 = str(cut1), str(cut2)
+    first, last = spark.range(1).select(_ts(cut1), _ts(cut2)).first()
+    bound = None
     if path_exists(spark, ledger):
-        done = spark.read.parquet(ledger).where((F.col("cut1") == c1) & (F.col("cut2") == c2)).limit(1).count()
-        if done:
-            return
-    batch = _prepared_by_load(sales, products, cut1, cut2)
+        ranges = spark.read.parquet(ledger).groupBy("cut1", "cut2").agg(
+            F.max((F.col("state") == "merged").cast("int")).alias("merged")).orderBy("cut2").collect()
+        for r in ranges:
+            if not r["merged"]:
+                _publish(spark, table_path, ledger, r["cut1"], r["cut2"])
+            bound = r["cut2"]
     current = spark.read.parquet(table_path)
-    fresh = F.col("loaded_through") < _ts(cut2)
-    touched = batch.select("day").distinct()
-    finished = current.where(~fresh).select("day").distinct()
-    todo = touched.join(finished, "day", "left_anti")
-    old = current.where(fresh).join(todo, "day", "left_semi").select(*PREPARED_COLUMNS)
-    new = batch.join(todo, "day", "left_semi").select(*PREPARED_COLUMNS)
+    bound = bound or current.agg(F.max("loaded_through")).first()[0] or first
+    if last <= bound:
+        return
+    if first != bound:
+        raise ValueError(f"the table includes lines loaded before {bound}; a merge cannot start at {first}")
+    batch = _prepared_by_load(sales, products, cut1, cut2).select(*PREPARED_COLUMNS)
+    old = current.join(batch.select("day").distinct(), "day", "left_semi").select(*PREPARED_COLUMNS)
     merged = (
-        old.unionByName(new)
+        old.unionByName(batch)
         .groupBy(*GROUP_KEY)
         .agg(F.sum("qty").cast("bigint").alias("qty"))
         .withColumn("daypart", five_part_label("hhmmss"))
         .withColumn("loaded_through", _ts(cut2))
     )
-    staging = f"{table_path}_staging/{c1}_{c2}".replace(" ", "T").replace(":", "")
-    merged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(staging)
-    # With an explicit schema an empty staging (nothing left to merge) reads as no rows.
-    staged = spark.read.schema(merged.schema).parquet(staging)
-    with_conf = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.select(*[c for c in staged.columns if c != "day"], "day").hint("rebalance", "day").write.mode(
-            "overwrite"
-        ).partitionBy(
-            "day"
-        ).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_conf)
-    entry = spark.createDataFrame(
-        [(c1, c2, dt.datetime.now(dt.timezone.utc).isoformat())], "cut1 string, cut2 string, merged_at string"
-    )
-    entry.write.mode("append").parquet(ledger)
+    merged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(_staging(table_path, first, last))
+    _record(spark, ledger, cut1, cut2, "staged")
+    _publish(spark, table_path, ledger, first, last)
 
 
 def late_lines_merge(

@@ -63,7 +63,8 @@ def parse_positional(
 
     ``positions`` maps output names to 0-based field indexes, so any of the
     layouts the similarity job has used can be bound. A line with too few
-    fields raises (``on_short="fail"``) or is dropped (``"drop"``).
+    fields raises (``on_short="fail"``) or is left out (``"drop"``);
+    ``short_lines`` returns those lines.
     """
     fields = split_literal(F.col(line_col), sep)
     need = max(positions.values()) + 1
@@ -83,6 +84,11 @@ def parse_positional(
     return parsed.select(*cols)
 
 
+def short_lines(lines: DataFrame, positions: Mapping[str, int], sep: str = ",", line_col: str = "line") -> DataFrame:
+    """The lines with too few fields for ``positions``, unchanged, for quarantine."""
+    return lines.where(F.size(split_literal(F.col(line_col), sep)) <= max(positions.values()))
+
+
 def read_positional(
     spark: SparkSession,
     path: str,
@@ -225,13 +231,18 @@ def load_table(
 ) -> DataFrame:
     """Append bulk delimited files to ``table``; rows that do not fit go to quarantine.
 
+    Quarantined lines are appended as Parquet at ``quarantine_path``, or to the
+    table ``<table>_rejected`` when no path is given. They are stored first.
     Each file's first line is skipped when ``header`` is set and ``null``
     reads as null. Returns the table.
     """
     raw = read_bulk_files(spark, path, schema, sep, header, null).cache()
     bad = F.col("_corrupt_record").isNotNull()
+    rejected = raw.where(bad).select(F.col("_corrupt_record").alias("line"))
     if quarantine_path is not None:
-        raw.where(bad).select(F.col("_corrupt_record").alias("line")).write.mode("append").parquet(quarantine_path)
+        rejected.write.mode("append").parquet(quarantine_path)
+    else:
+        append_to_table(rejected, f"{table}_rejected")
     append_to_table(raw.where(~bad).drop("_corrupt_record"), table)
     raw.unpersist()
     return spark.table(table)

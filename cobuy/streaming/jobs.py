@@ -32,8 +32,10 @@ def _read_parts(spark: SparkSession, path: str) -> DataFrame | None:
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a folder without files
+            return None
+        raise
 
 
 def _deadline(day_col: str, lateness_days: int):
@@ -55,12 +57,13 @@ def _file_stream(spark: SparkSession, source: str, schema: StructType, max_files
 
 # Preparation and daily totals -----------------------------------------------
 #
-# Lines arrive in load order, so after batch n every line still to come was
-# loaded after mark(n), the largest load time seen so far. A day is finished
-# once its cut-off (end of day plus the lateness) is below that mark: any
-# later line of it would be late. Batch n therefore emits exactly the days
-# whose cut-off lies in [mark(n-1), mark(n)), into its own output folder, and
-# closing a bounded replay emits the days from the last mark on.
+# mark(n) is the largest load time seen up to batch n. A day is finished once
+# its cut-off (end of day plus the lateness) is below that mark: with files in
+# load order, any later line of it would be late. Batch n emits the days whose
+# cut-off lies in [mark(n-1), mark(n)), and again those finished earlier for
+# which it brought on-time lines, from a file that came out of order. Closing
+# a bounded replay emits the days from the last mark on. An emission holds
+# whole days and has a folder of its own; the last one that has a day counts.
 
 def _progress(spark: SparkSession, root: str, batch_id: int, batch_max):
     """(previous mark, mark) of the load clock, recorded per batch."""
@@ -97,14 +100,37 @@ def _finishing(parts: DataFrame, day_col: str, lateness_days: int, lo, hi) -> Da
     return out
 
 
-def _emit_prepared(spark: SparkSession, root: str, lateness_days: int, lo, hi, name: str) -> None:
+def _ready(parts: DataFrame, day_col: str, lateness_days: int, lo, hi, batch_id: int | None) -> DataFrame:
+    """Partial rows of the days to emit: those finishing, and finished ones that the batch adds to."""
+    finishing = _finishing(parts, day_col, lateness_days, lo, hi)
+    if batch_id is None or lo is None:
+        return finishing
+    added = parts.where((F.col("batch_id") == batch_id) & (_deadline(day_col, lateness_days) < F.lit(lo)))
+    return finishing.unionByName(parts.join(added.select("week", day_col).distinct(), ["week", day_col], "left_semi"))
+
+
+def _close_number(spark: SparkSession, root: str) -> int:
+    """Emissions of batches have even numbers; closing comes right after the last batch."""
+    seen = _read_parts(spark, f"{root}/progress")
+    return 1 if seen is None else 2 * int(seen.agg(F.max("batch_id")).first()[0]) + 1
+
+
+def _last_emitted(spark: SparkSession, path: str, day_col: str) -> DataFrame:
+    """The rows of each day's last emission."""
+    rows = _read_parts(spark, path)
+    last = rows.groupBy(day_col).agg(F.max("emit").alias("emit"))
+    return rows.join(last, [day_col, "emit"], "left_semi")
+
+
+def _emit_prepared(spark: SparkSession, root: str, lateness_days: int, lo, hi, number: int,
+                   batch_id: int | None = None) -> None:
     parts = _read_parts(spark, f"{root}/partials")
     if parts is None:
         return
-    ready = _finishing(parts, "day", lateness_days, lo, hi)
+    ready = _ready(parts, "day", lateness_days, lo, hi, batch_id)
     groups = ready.groupBy(*PREPARED_KEY).agg(F.sum("qty").cast("bigint").alias("qty"))
     groups = groups.withColumn("daypart", daypart_five("hhmmss"))
-    _write_batch(groups, f"{root}/prepared/emit={name}")
+    _write_batch(groups, f"{root}/prepared/emit={number}")
 
 
 def start_prepare(
@@ -124,7 +150,8 @@ def start_prepare(
     and never reach the result. On-time lines are matched to the cleaned
     catalogue and summed per group within the batch (``<root>/partials``,
     by week). Once the load clock passes a day's cut-off, that day's groups
-    are appended to ``<root>/prepared``, once.
+    are written to ``<root>/prepared``; on-time lines that come after that
+    replace the day.
     """
     catalog = prep.clean_catalog(products)
 
@@ -138,7 +165,7 @@ def start_prepare(
         prev, mark = _progress(spark, root, batch_id, batch.agg(F.max("loaded_at")).first()[0])
         batch.unpersist()
         if mark is not None:
-            _emit_prepared(spark, root, lateness_days, prev, mark, str(batch_id))
+            _emit_prepared(spark, root, lateness_days, prev, mark, 2 * batch_id, batch_id)
 
     stream = _file_stream(spark, source, schema, max_files_per_trigger)
     return _start(stream, handle, f"{root}/_checkpoint", available_now, None)
@@ -146,12 +173,12 @@ def start_prepare(
 
 def close_prepare(spark: SparkSession, root: str, lateness_days: int = 7) -> None:
     """After a bounded replay has ended, emit the days still open."""
-    _emit_prepared(spark, root, lateness_days, _last_mark(spark, root), None, "closed")
+    _emit_prepared(spark, root, lateness_days, _last_mark(spark, root), None, _close_number(spark, root))
 
 
 def prepare_result(spark: SparkSession, root: str) -> DataFrame:
     """The prepared table written by the stream."""
-    return _read_parts(spark, f"{root}/prepared").select(
+    return _last_emitted(spark, f"{root}/prepared", "day").select(
         "country", "region", "actor", "stamp", "item", "qty", "day", "hhmmss", "daypart"
     )
 
@@ -159,17 +186,18 @@ def prepare_result(spark: SparkSession, root: str) -> DataFrame:
 TOTALS_KEY = ("store_country", "store_region", "trans_date", "daypart")
 
 
-def _emit_totals(spark: SparkSession, root: str, lateness_days: int, lo, hi, name: str) -> None:
+def _emit_totals(spark: SparkSession, root: str, lateness_days: int, lo, hi, number: int,
+                 batch_id: int | None = None) -> None:
     parts = _read_parts(spark, f"{root}/partials")
     if parts is None:
         return
-    ready = _finishing(parts, "trans_date", lateness_days, lo, hi)
+    ready = _ready(parts, "trans_date", lateness_days, lo, hi, batch_id)
     totals = ready.groupBy(*TOTALS_KEY).agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("units").cast("bigint").alias("units"),
         F.count_distinct("tx_stamp").alias("transactions"),
     )
-    _write_batch(totals, f"{root}/totals/emit={name}")
+    _write_batch(totals, f"{root}/totals/emit={number}")
 
 
 def start_daily_totals(
@@ -184,8 +212,8 @@ def start_daily_totals(
     """Running lines, units and transactions per store region, day and daypart.
 
     Late lines are counted per business day in ``<root>/late_counts`` and left
-    out. A day's totals are appended to ``<root>/totals`` once its cut-off
-    has passed on the load clock.
+    out. A day's totals are written to ``<root>/totals`` once its cut-off has
+    passed on the load clock, and anew when on-time lines come after that.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         late = _deadline("trans_date", lateness_days) < F.col("loaded_at")
@@ -200,7 +228,7 @@ def start_daily_totals(
         prev, mark = _progress(spark, root, batch_id, batch.agg(F.max("loaded_at")).first()[0])
         batch.unpersist()
         if mark is not None:
-            _emit_totals(spark, root, lateness_days, prev, mark, str(batch_id))
+            _emit_totals(spark, root, lateness_days, prev, mark, 2 * batch_id, batch_id)
 
     stream = _file_stream(spark, source, schema, max_files_per_trigger)
     return _start(stream, handle, f"{root}/_checkpoint", available_now, None)
@@ -208,11 +236,11 @@ def start_daily_totals(
 
 def close_daily_totals(spark: SparkSession, root: str, lateness_days: int = 7) -> None:
     """After a bounded replay has ended, emit the days still open."""
-    _emit_totals(spark, root, lateness_days, _last_mark(spark, root), None, "closed")
+    _emit_totals(spark, root, lateness_days, _last_mark(spark, root), None, _close_number(spark, root))
 
 
 def daily_totals_result(spark: SparkSession, root: str) -> DataFrame:
-    return _read_parts(spark, f"{root}/totals").select(
+    return _last_emitted(spark, f"{root}/totals", "trans_date").select(
         "store_country", "store_region", "trans_date", "daypart", "lines", "units", "transactions"
     )
 

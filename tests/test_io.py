@@ -114,4 +114,7 @@ def test_load_table_appends_and_quarantines(spark, scratch):
     load_table(spark, path, "cobuy_test_loaded", schema)
     assert sorted((r.k, r.v) for r in t.collect()) == [(1, None), (1, None), (3, "y"), (3, "y")]
     assert spark.read.parquet(os.path.join(scratch, "q")).count() == 1
+    # Without a path, lines that do not fit go to a table of their own.
+    assert spark.table("cobuy_test_loaded_rejected").count() == 1
+    spark.sql("DROP TABLE cobuy_test_loaded_rejected")
     spark.sql("DROP TABLE cobuy_test_loaded")
