@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobuy.llm.batches import pieces
 from cobuy.sources.workspace import work_root
 
 WINDOW = 10
@@ -125,42 +126,36 @@ def _without(text: bytes, hit: np.ndarray) -> bytes:
     return b"".join([*out, text[last:]])
 
 
-def _match(shared):
+def _match(shared, last: bool):
+    """Add one automaton's hits to each row; the last pass also counts them and cuts the texts."""
+
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
-        for batch in batches:
-            counts, hits, items = [], [], []
+        for batch in pieces(batches):
+            counts, hits, items, texts = [], [], [], []
             for text, bits, names in zip(*(batch[c].to_pylist() for c in ("text", "hit", "items"))):
                 words = folded(text).split()
                 hit, found = automaton.hits(words)
                 if bits:
                     hit |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(words)).astype(bool)
-                counts.append(len(words))
-                hits.append(np.packbits(hit).tobytes() if hit.any() else None)
                 items.append(sorted(found.union(names or ())))
-            at = {n: i for i, n in enumerate(batch.schema.names)}
-            columns = list(batch.columns)
-            columns[at["n_words"]] = pa.array(counts, pa.int64())
-            columns[at["hit"]] = pa.array(hits, pa.binary())
-            columns[at["items"]] = pa.array(items, pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+                if last:
+                    counts.append((len(words), int(hit.sum())))
+                    texts.append(_without(text, hit) if hit.any() else text)
+                else:
+                    hits.append(np.packbits(hit).tobytes())
+            named = pa.array(items, pa.list_(pa.string()))
+            if last:
+                totals = [pa.array([c[k] for c in counts], pa.int64()) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([batch["doc"], *totals, named, pa.array(texts, pa.binary())],
+                                                 names=["doc", "n_words", "n_hit", "items", "clean"])
+            else:
+                yield pa.RecordBatch.from_arrays([batch["doc"], batch["text"], pa.array(hits, pa.binary()), named],
+                                                 names=["doc", "text", "hit", "items"])
 
     return match
 
 
-def _count_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts, texts = [], []
-        for text, bits, words in zip(*(batch[c].to_pylist() for c in ("text", "hit", "n_words"))):
-            hit = np.unpackbits(np.frombuffer(bits or b"", np.uint8), count=words if bits else 0).astype(bool)
-            counts.append(int(hit.sum()))
-            texts.append(_without(text, hit) if bits else text)
-        columns = dict(zip(batch.schema.names, batch.columns)) | {
-            "n_hit": pa.array(counts, pa.int64()), "clean": pa.array(texts, pa.binary())}
-        yield pa.RecordBatch.from_arrays([columns[n] for n in ("doc", "n_words", "n_hit", "items", "clean")],
-                                         names=["doc", "n_words", "n_hit", "items", "clean"])
-
-
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                    item_text_col: str = "text", carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Find benchmark passages in documents.
@@ -182,17 +177,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
                              F.col(item_text_col).cast("binary").alias("text")).where("name is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // (4 * AUTOMATON_WORDS) + 1
-    found = docs.select(
-        F.struct(*carry).alias("doc"), F.col(text_col).cast("binary").alias("text"), F.lit(0).cast("long").alias("n_words"),
-        F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<string>").alias("items"))
-    schema = found.schema
+    found = docs.select(F.struct(*carry).alias("doc"), F.col(text_col).cast("binary").alias("text"),
+                        F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<string>").alias("items"))
+    state = found.schema
+    result = f"doc {state['doc'].dataType.simpleString()}, n_words long, n_hit long, items array<string>, clean binary"
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("name"), F.lit(passes)) == k).collect()
         automaton = ItemAutomaton([(r["name"], folded(r["text"]).split()) for r in part])
-        found = found.mapInArrow(_match(spark.sparkContext.broadcast(automaton)), schema)
-        if passes > 1:
+        last = k == passes - 1
+        found = found.mapInArrow(_match(spark.sparkContext.broadcast(automaton), last), result if last else state)
+        if not last:
             found = found.checkpoint()
-    kind = schema["doc"].dataType.simpleString()
-    counted = found.mapInArrow(_count_and_cut,
-                               f"doc {kind}, n_words long, n_hit long, items array<string>, clean binary")
-    return counted.select("doc", "n_words", "n_hit", "items", F.col("clean").cast("string").alias("clean_text"))
+    return found.select("doc", "n_words", "n_hit", "items", F.col("clean").cast("string").alias("clean_text"))

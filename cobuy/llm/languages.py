@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cobuy.llm.batches import pieces
 from cobuy.sources.workspace import work_root
 
 SAMPLE = 400
@@ -105,7 +106,7 @@ def fit_languages(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_
               .withColumn("place", place).where(F.col("place") <= SAMPLE).drop("place"))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             found = pa.array([features(t).tobytes() for t in batch["text"].to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["lang"], found], names=["lang", "x"])
 
@@ -127,13 +128,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     work_root(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    place = [c.lower() for c in docs.columns].index(text_col.lower())
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.predict(t) for t in batch["text"].to_pylist()]
+        for batch in pieces(batches):
+            found = [shared.value.predict(t) for t in batch["doc"].field(place).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 names=["doc", "lang_pred", "score"])
 
-    rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"))
     kind = rows.schema["doc"].dataType.simpleString()
     return rows.mapInArrow(predict, f"doc {kind}, lang_pred string, score double")

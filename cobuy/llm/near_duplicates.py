@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobuy.llm.batches import pieces
 from cobuy.llm.components import linked_groups
 from cobuy.llm.words import sequence_codes, word_codes
 from cobuy.sources.workspace import work_root
@@ -46,7 +47,7 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
 
 def _sketches(words: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             sets = [shingle_set(t, words) for t in batch["text"].to_pylist()]
             small = [(s[:SKETCH] >> np.uint64(1)).astype(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, small)]).astype(np.int32)

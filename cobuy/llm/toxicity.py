@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobuy.llm.batches import pieces
 from cobuy.sources.workspace import work_root
 
 # Learned from at most this many labelled texts.
@@ -154,7 +155,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         shared = spark.sparkContext.broadcast(grammar)
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in pieces(batches):
                 found = [shared.value.evidence(t) for t in batch["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch["toxic"]], names=["e", "toxic"])
 
@@ -168,7 +169,7 @@ def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar, id_col: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(grammar)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             scores = [shared.value.score(shared.value.evidence(t)) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(scores, pa.float64())], names=["id", "score"])
 

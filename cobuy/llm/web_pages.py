@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobuy.llm.batches import pieces
+
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = set("head title script style template noscript iframe object svg canvas audio video datalist textarea".split())
 RAW = set("script style textarea title".split())
@@ -187,7 +189,7 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", html_col: str = "html"
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = pa.array([visible_text(h) for h in batch["html"].to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch["id"], texts], names=["id", "text"])
 

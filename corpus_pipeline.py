@@ -36,11 +36,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages from texts; documents that are mostly such passages go. Other texts stay as they are."""
-    found = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), carry=tuple(docs.columns))
-    hit = F.col("n_hit") > 0
-    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    columns = [F.when(hit, changed[c.lower()]).otherwise(F.col("doc")[c]).alias(c) if c.lower() in changed
-               else F.col("doc")[c].alias(c) for c in docs.columns]
+    others = tuple(c for c in docs.columns if c.lower() != "text")
+    found = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), carry=others)
+    size = F.when(F.col("n_hit") > 0, F.length("clean_text").cast("long")).otherwise(F.col("doc.n_chars"))
+    columns = [(F.col("clean_text") if c not in others else size if c.lower() == "n_chars" else F.col("doc")[c]).alias(c)
+               for c in docs.columns]
     return found.where(F.col("n_hit") <= MOST_OVERLAP * F.col("n_words")).select(columns)
 
 

@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 
 import corpus_pipeline
+import pytest
+from cobuy.llm import decontamination
 from cobuy.llm.decontamination import benchmark_hits
 from cobuy.llm.mixing import mix_plan, mixed
 from cobuy.llm.sharding import balanced, into_shards, pack
@@ -62,7 +64,9 @@ def test_shards_are_even_gapless_and_keep_equal_texts(make_docs):
     assert into_shards(make_docs(rows).where("doc_id < 0"), F.lit(1), F.col("text"), F.col("doc_id"), 10).count() == 0
 
 
-def test_benchmark_passages_match_brute_force(make_docs, spark):
+@pytest.mark.parametrize("words", [200_000, 100])
+def test_benchmark_passages_match_brute_force(make_docs, spark, monkeypatch, words):
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", words)  # 100: several automata, one after another
     draw = random.Random(4)
     word = lambda: draw.choice("abc") + draw.choice("de")
     items = [(k, " ".join(word() for _ in range(draw.choice((2, 9, 10, 25, 40))))) for k in range(12)]
