@@ -66,9 +66,14 @@ def unload_lines(df: DataFrame, sep: str = "\t", null: str = "NULL") -> DataFram
     return df.select(F.concat_ws(sep, *cols).alias("line"))
 
 
-def unload_query(df: DataFrame, path: str, sep: str = "\t", null: str = "NULL") -> None:
-    """Export a query result as headerless delimited text files."""
-    write_lines(unload_lines(df, sep, null), path)
+def unload_query(df: DataFrame, path: str, sep: str = "\t", null: str = "NULL", header: bool = False) -> None:
+    """Export a query result as delimited text files; with ``header`` each file starts with the column names."""
+    lines = unload_lines(df, sep, null)
+    if not header:
+        return write_lines(lines, path)
+    # Whole lines go out as the one column of a CSV file, named by the header; a separator is never written.
+    lines.toDF(sep.join(df.columns)).write.mode("errorifexists").csv(
+        path, header=True, sep="\x01", quote="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def materialize(df: DataFrame, table: str, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:

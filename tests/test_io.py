@@ -118,3 +118,14 @@ def test_load_table_appends_and_quarantines(spark, scratch):
     assert spark.table("cobuy_test_loaded_rejected").count() == 1
     spark.sql("DROP TABLE cobuy_test_loaded_rejected")
     spark.sql("DROP TABLE cobuy_test_loaded")
+
+
+@pytest.mark.parametrize("header", [True, False])
+def test_unloaded_files_load_again(spark, scratch, header):
+    from cobuy.sources import unload_query
+
+    rows = [(1, "two words"), (2, None), (3, ' "quoted" '), (4, "# not a comment"), (5, "back\\slash, comma")]
+    df = spark.createDataFrame(rows, "id int, name string").repartition(3)
+    unload_query(df, os.path.join(scratch, "out"), header=header)
+    again = read_bulk_files(spark, os.path.join(scratch, "out"), df.schema, header=header)
+    assert sorted((r.id, r.name) for r in again.collect()) == rows
