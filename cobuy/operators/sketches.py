@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy import SEGMENT
+from cobuy.sources.workspace import work_root
 
 
 def reach_sketch(actor, lg_k: int = 14):
@@ -47,34 +48,40 @@ def minhash_signatures(df: DataFrame, segment: Sequence[str] = SEGMENT, item: st
 
 
 def minhash_similarity(sigs: DataFrame, segment: Sequence[str] = SEGMENT, bands: int = 16) -> DataFrame:
-    """Estimated Jaccard for candidate item pairs sharing at least one band bucket.
+    """Estimated Jaccard for item pairs sharing at least one band bucket.
 
     Output: (segment..., item_a, item_b, estimate, bands_matched), both
     directions. With K hashes in ``bands`` bands of r rows, a pair of true
-    similarity s becomes a candidate with probability 1 - (1 - s^r)^bands.
+    similarity s becomes a candidate with probability 1 - (1 - s^r)^bands, and
+    its estimate has a standard error of at most 0.5 / sqrt(K).
+
+    Items with equal signatures form a class. Each is linked to the smallest
+    item of its class with estimate 1, and that item alone is paired with other
+    classes: what holds for it holds for all of them.
     """
-    k = F.size("sig")
-    r = k / F.lit(bands)
-    banded = sigs.select(
-        *segment, "item", "sig",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                        lambda b: F.xxhash64(F.slice("sig", (b * r + 1).cast("int"), r.cast("int"))))
-        ).alias("band", "bucket"),
-    )
-    key = F.struct(*segment, "band", "bucket")
-    left = banded.select(key.alias("_k"), F.col("item").alias("item_a"), F.col("sig").alias("sig_a"),
-                         *[F.col(s) for s in segment])
-    right = banded.select(key.alias("_kb"), F.col("item").alias("item_b"), F.col("sig").alias("sig_b"))
-    cand = left.join(right, (F.col("_k") == F.col("_kb")) & (F.col("item_a") < F.col("item_b")))
-    pairs = cand.groupBy(*segment, "item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("bands_matched"), F.first("sig_a").alias("sig_a"), F.first("sig_b").alias("sig_b")
-    )
-    equal = F.aggregate(
-        F.zip_with("sig_a", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, x: acc + x
-    )
-    est = (equal / F.size("sig_a")).alias("estimate")
-    one = pairs.select(*segment, "item_a", "item_b", est, "bands_matched")
-    other = one.select(*segment, F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"),
-                       "estimate", "bands_matched")
-    return one.unionByName(other)
+    work_root(sigs.sparkSession)
+    # Null segment values match each other inside a struct.
+    sigs = sigs.select(F.struct(*segment).alias("seg"), "item", "sig").checkpoint()
+    heads = sigs.groupBy("seg", "sig").agg(F.min("item").alias("head"))
+    same = sigs.join(heads, ["seg", "sig"]).where(F.col("item") != F.col("head")).select(
+        "seg", F.col("head").alias("item_a"), F.col("item").alias("item_b"), F.lit(1.0).alias("estimate"),
+        F.lit(bands).cast("bigint").alias("bands_matched"))
+
+    r = F.size("sig") / F.lit(bands)
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                          lambda b: F.xxhash64(F.slice("sig", (b * r + 1).cast("int"), r.cast("int"))))
+    banded = heads.select("seg", "head", F.posexplode(buckets).alias("band", "bucket"))
+    # Only ids are paired; signatures join the distinct pairs.
+    on = ["seg", "band", "bucket"]
+    pairs = (banded.withColumnRenamed("head", "item_a").join(banded.withColumnRenamed("head", "item_b"), on)
+             .where(F.col("item_a") < F.col("item_b"))
+             .groupBy("seg", "item_a", "item_b").agg(F.count(F.lit(1)).alias("bands_matched")))
+    for side in ("a", "b"):
+        pairs = pairs.join(heads.select("seg", F.col("head").alias(f"item_{side}"), F.col("sig").alias(f"sig_{side}")),
+                           ["seg", f"item_{side}"])
+    equal = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda e: e))
+    found = pairs.select("seg", "item_a", "item_b", (equal / F.size("sig_a")).alias("estimate"), "bands_matched")
+
+    a, b, rest = F.col("item_a"), F.col("item_b"), [F.col("estimate"), F.col("bands_matched")]
+    both = [F.struct(x.alias("item_a"), y.alias("item_b"), *rest) for x, y in ((a, b), (b, a))]
+    return found.unionByName(same).select(*[F.col("seg")[s].alias(s) for s in segment], F.inline(F.array(*both)))
