@@ -18,6 +18,8 @@ Plan shape, chosen for data far larger than memory:
   Actors with more than ``heavy_items`` items in a segment are salted: their
   left rows spread over several buckets and their right rows are replicated
   per bucket, so one actor's quadratic pair work is split over many tasks.
+* The vectors are written once as a reliable checkpoint; everything after reads
+  them, so the raw rows are scanned and grouped once per graph.
 * One grouping-sets pass over the vectors yields both the per-item sizes and
   the heavy actors. Only the small part (items, heavy actors) is written as a
   reliable checkpoint; size checks, the item join and the diagonal read it.
@@ -48,6 +50,12 @@ def _select_roles(df: DataFrame, segment, roles: dict) -> DataFrame:
     return df.select(*segment, *[F.col(src).alias(dst) for dst, src in roles.items()])
 
 
+def stored(vectors: DataFrame) -> DataFrame:
+    """The vectors written once, so that statistics and pairing do not build them twice."""
+    work_root(vectors.sparkSession)
+    return vectors.checkpoint()
+
+
 def item_vectors(df: DataFrame, segment: Sequence[str] = SEGMENT, item: str = "item", actor: str = "actor") -> DataFrame:
     """Actors of every item per segment: (segment..., item, actor, m).
 
@@ -174,14 +182,13 @@ def unordered_pairs(
             c = c & pair_filter(a, b)
         return c
 
-    # Both sides of the light join read one exchange on _key, shuffled once.
+    # The joins make their own exchanges, which adaptive execution may split when keys are skewed.
     if heavy is None:
-        light = v.repartition("_key")
-        la, lb = side(light, "a"), side(light, "b")
+        la, lb = side(v, "a"), side(v, "b")
         pairs = la.join(lb, cond(la, lb, False)).drop("_key_b")
     else:
         v = v.join(maybe_broadcast(heavy), "_key", "left")
-        light = v.where(F.col("_buckets").isNull()).repartition("_key")
+        light = v.where(F.col("_buckets").isNull())
         la, lb = side(light, "a"), side(light, "b")
         light_pairs = la.join(lb, cond(la, lb, False)).drop("_key_b")
         # Heavy keys: left rows spread over the buckets, right rows replicated per bucket.
@@ -209,7 +216,7 @@ def shared_actor_counts(
     heavy_items: int = HEAVY_KEY_ITEMS,
 ) -> DataFrame:
     """Unordered co-occurrence: (segment..., item_a, item_b, shared), item_a < item_b."""
-    rows = vectors.select(*segment, "actor", "item")
+    rows = stored(vectors.select(*segment, "actor", "item"))
     _, heavy = pairing_stats(rows, segment, ["actor"], None, heavy_items)
     pairs = unordered_pairs(rows, segment, ["actor"], heavy=heavy)
     return pairs.groupBy(*segment, "item_a", "item_b").agg(F.count(F.lit(1)).alias("shared"))
@@ -268,6 +275,7 @@ def pair_counts(
     items that cannot reach it are pruned before pairing.
     """
     if stats is None:
+        vectors = stored(vectors)
         stats = pairing_stats(vectors.select(*segment, "item", "actor"), segment, ["actor"], {}, heavy_items)
     sizes, heavy = stats
     if min_intersection is not None:
@@ -336,11 +344,12 @@ def decayed_jaccard(
     ``min_intersection`` only I > min_intersection remains.
     """
     alphas = [float(a) for a in alphas]
+    if stats is None:
+        dated = stored(dated)
+        stats = decay_stats(dated, alphas, end_day, segment, dedupe, heavy_items)
     base = _decay_base(dated, alphas, end_day, segment, dedupe)
     ws = [f"w{j}" for j in range(len(alphas))]
     Ws = [f"total{j}" for j in range(len(alphas))]
-    if stats is None:
-        stats = decay_stats(dated, alphas, end_day, segment, dedupe, heavy_items)
     sizes, heavy = stats
     pair_filter = None
     if min_intersection is not None:
@@ -411,13 +420,13 @@ def similarity_graph(
     and obeys the same strict threshold.
     """
     if not decay:
-        vectors = item_vectors(df, segment, item, actor)
+        vectors = stored(item_vectors(df, segment, item, actor))
         rows = vectors.select(*segment, "item", "actor", "m")
         stats = pairing_stats(rows, segment, ["actor"], {"rows": F.sum("m")}, heavy_items)
         edges = jaccard(vectors, segment, min_intersection, heavy_items, measure, stats=stats)
     else:
         end = F.current_date() if end_day is None else end_day
-        dated = dated_vectors(df, segment, item, actor, day)
+        dated = stored(dated_vectors(df, segment, item, actor, day))
         stats = decay_stats(dated, [alpha], end, segment, dedupe, heavy_items)
         edges = decayed_jaccard(dated, [alpha], end, segment, min_intersection, dedupe, heavy_items,
                                 stats=stats).drop("alpha")
@@ -442,7 +451,7 @@ def decayed_graphs(
 ) -> DataFrame:
     """Decayed graphs for several alphas from one pairing pass, with an ``alpha`` column."""
     alphas = [float(a) for a in alphas]
-    dated = dated_vectors(df, segment, item, actor, day)
+    dated = stored(dated_vectors(df, segment, item, actor, day))
     stats = decay_stats(dated, alphas, end_day, segment, dedupe, heavy_items)
     edges = decayed_jaccard(dated, alphas, end_day, segment, min_intersection, dedupe, heavy_items, stats=stats)
     sizes = stats[0].where(F.col("rows") > min_intersection)

@@ -266,7 +266,10 @@ def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similarity_sketch(spark: SparkSession, data_dir: str, num_hashes: int = 64, bands: int = 16) -> DataFrame:
-    """Estimated Jaccard of co-bought items from MinHash signatures and banding."""
+    """Estimated Jaccard of co-bought items from MinHash signatures and banding.
+
+    Items with equal signatures are linked to the smallest of them, which alone is paired with others.
+    """
     sigs = minhash_signatures(inputs.interactions(spark, data_dir), item="item", actor="actor", num_hashes=num_hashes)
     return minhash_similarity(sigs, bands=bands)
 
@@ -279,21 +282,20 @@ def similarity_measures(spark: SparkSession, data_dir: str, min_intersection: in
     graph), cosine I / sqrt(n_a n_b), overlap I / min(n_a, n_b) and lift
     I N / (n_a n_b). Pairs with I > min_intersection, both directions.
     """
-    rows = _interactions(spark, data_dir)
-    vectors = g.item_vectors(rows)
-    edges = g.jaccard(vectors, min_intersection=min_intersection)
-    sizes = vectors.groupBy(*SEGMENT, "item").agg(F.count(F.lit(1)).alias("n"))
-    actors = vectors.groupBy(*SEGMENT).agg(F.count_distinct("actor").alias("segment_actors"))
+    vectors = g.stored(g.item_vectors(_interactions(spark, data_dir)))
+    stats = g.pairing_stats(vectors.select(*SEGMENT, "item", "actor"), SEGMENT, ["actor"], {})
+    counts = g.pair_counts(vectors, min_intersection=min_intersection, stats=stats)
     key = F.struct(*SEGMENT)
-    sa = sizes.select(key.alias("_seg"), F.col("item").alias("item_a"), F.col("n").alias("n_a"))
-    sb = sizes.select(key.alias("_seg"), F.col("item").alias("item_b"), F.col("n").alias("n_b"))
-    seg = actors.select(key.alias("_seg"), "segment_actors")
-    e = edges.withColumn("_seg", key).join(sa, ["_seg", "item_a"]).join(sb, ["_seg", "item_b"]).join(seg, "_seg")
-    i = F.col("intersection_size")
-    n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")
-    return e.select(
-        *SEGMENT, "item_a", "item_b", i.cast("bigint").alias("shared"), "jaccard",
+    actors = vectors.groupBy(*SEGMENT).agg(F.count_distinct("actor").alias("segment_actors"))
+    counts = counts.withColumn("_seg", key).join(actors.select(key.alias("_seg"), "segment_actors"), "_seg")
+    i, n_a, n_b = F.col("i").cast("double"), F.col("n_a").cast("double"), F.col("n_b").cast("double")
+    measures = [
+        F.col("i").alias("shared"),
+        g.jaccard_measure(F.col("i"), F.col("n_a"), F.col("n_b")).alias("jaccard"),
         (i / F.sqrt(n_a * n_b)).alias("cosine"),
         (i / F.least(n_a, n_b)).alias("overlap"),
         (i * F.col("segment_actors") / (n_a * n_b)).alias("lift"),
-    )
+    ]
+    a, b = F.col("item_a"), F.col("item_b")
+    both = [F.struct(x.alias("item_a"), y.alias("item_b"), *measures) for x, y in ((a, b), (b, a))]
+    return counts.select(*SEGMENT, F.inline(F.array(*both)))
