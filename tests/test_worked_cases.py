@@ -205,3 +205,13 @@ def test_evaluate_any_recommender(spark):
 
     rep = sorted((r.basket_size, r.position, r.hits, r.total) for r in ev.evaluate(bl, fixed).collect())
     assert rep == [(2, 1, 1, 2), (2, 2, 1, 2)]
+
+
+def test_requests_with_an_unknown_segment_get_no_candidates(spark):
+    from cobuy.operators.recommend import score_candidates
+
+    edges = spark.createDataFrame([("US", None, "night", "a", "b", 0.5), ("US", "WA", "night", "a", "b", 0.25)],
+                                  "country string, region string, daypart string, item_a string, item_b string, jaccard double")
+    requests = spark.createDataFrame([("known", "US", "WA", "night", ["a"]), ("unknown", "US", None, "night", ["a"])],
+                                     "request_id string, country string, region string, daypart string, seeds array<string>")
+    assert [tuple(r) for r in score_candidates(requests, edges).collect()] == [("known", "b", 0.25)]
