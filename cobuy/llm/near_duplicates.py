@@ -12,11 +12,15 @@
    not looked at again, and only links that connect a group are passed on.
 4. Within a group, exact similarities on the full shingle sets decide.
 
-Large lists and groups are split into parts, and each pair of parts is a task
-of its own, so no task holds more than two parts.
+Large lists and groups are split into parts, one task each. Their smallest
+member, the hub, is in every part, so near copies of it connect in one pass
+whatever their number. Only members not connected with the hub are then
+compared with all parts.
 """
 
-from typing import Iterator
+import math
+
+from typing import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,10 @@ SKETCH = 48
 LIKELY = 0.5
 LIST_PART = 4096
 GROUP_PART = 2_000_000
+# List entries that one task compares; a task then holds about 50 MB of sketches.
+TASK_ENTRIES = 200_000
+
+LINKS = "set long, a long, b long"
 
 _NONE = np.iinfo(np.int32).max
 
@@ -61,14 +69,6 @@ def _sketches(words: int):
     return sketch
 
 
-def _parts(size, most: int):
-    """One key for each pair of parts that a row belongs to, for a group of this size."""
-    parts = F.ceil(size / most).cast("int")
-    own = F.pmod(F.xxhash64("id", F.lit(7)), parts).cast("int")
-    return F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(
-        F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-
-
 class _Groups:
     """Rows joined into groups; the smallest row stands for its group."""
 
@@ -85,9 +85,10 @@ class _Groups:
             apart = self.first[left] != self.first[right]
             left, right = left[apart], right[apart]
 
-    def links(self, ids: np.ndarray) -> pa.Table:
+    def links(self, sets: np.ndarray, ids: np.ndarray) -> pa.Table:
         joined = np.flatnonzero(self.first != np.arange(len(self.first)))
-        return pa.table({"a": pa.array(ids[joined], pa.int64()), "b": pa.array(ids[self.first[joined]], pa.int64())})
+        return pa.table({"set": pa.array(sets[joined], pa.int64()), "a": pa.array(ids[joined], pa.int64()),
+                         "b": pa.array(ids[self.first[joined]], pa.int64())})
 
 
 def _likely(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -102,10 +103,10 @@ def _likely(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _list_links(table: pa.Table) -> pa.Table:
-    """Links that connect the likely pairs within each inverted list of this bucket."""
-    lists = table["list"].to_numpy()
-    order = np.argsort(lists, kind="stable")
-    lists, ids = lists[order], table["id"].to_numpy()[order]
+    """Links that connect the likely pairs within each part of an inverted list in this bucket."""
+    sets, parts, ids = (table[c].to_numpy() for c in ("set", "part", "id"))
+    order = np.lexsort((ids, parts, sets))
+    sets, parts, ids = sets[order], parts[order], ids[order]
     sketches = np.full((len(ids), SKETCH), _NONE, np.int32)
     column = table["sketch"].combine_chunks()
     sizes = np.diff(column.offsets.to_numpy())
@@ -115,19 +116,20 @@ def _list_links(table: pa.Table) -> pa.Table:
     while len(left):
         step += 1
         left = left[left + step < len(ids)]
-        left = left[lists[left] == lists[left + step]]
+        left = left[(sets[left] == sets[left + step]) & (parts[left] == parts[left + step])]
         for some in np.array_split(left, len(left) // 20_000 + 1):
             some = some[groups.first[some] != groups.first[some + step]]
             if len(some):
                 some = some[_likely(sketches[some], sketches[some + step])]
                 groups.join(some, some + step)
-    return groups.links(ids)
+    return groups.links(sets, ids)
 
 
 def _exact_links(words: int, percent: int):
-    """Links that connect the pairs of a group whose full sets reach the threshold."""
+    """Links that connect the pairs of a group's part whose full sets reach the threshold."""
 
     def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
         ids = table["id"].to_numpy()
         sets = [shingle_set(t, words) for t in table["text"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
@@ -136,23 +138,58 @@ def _exact_links(words: int, percent: int):
         postings = rows[np.argsort(terms, kind="stable")]
         counts = np.bincount(terms)
         starts = np.cumsum(counts) - counts
-        groups, offset = _Groups(len(sets)), 0
-        for row, size in enumerate(sizes):
-            own = terms[offset : offset + size]
-            offset += size
+        ends = np.cumsum(sizes)
+        groups = _Groups(len(sets))
+
+        def compare(row: int) -> None:
+            own = terms[ends[row] - sizes[row] : ends[row]]
             own = own[counts[own] > 1]
-            if not len(own):
-                continue
             lengths = counts[own]
             places = np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            common = np.bincount(postings[places], minlength=len(sets))[:row]
-            others = np.flatnonzero(100 * common >= percent * (size + sizes[:row] - common))
+            common = np.bincount(postings[places], minlength=len(sets))
+            others = np.flatnonzero((common > 0) & (100 * common >= percent * (sizes[row] + sizes - common)))
             groups.join(others, np.full(len(others), row))
-        return groups.links(ids)
+
+        compare(0)
+        # Pairs among the rows connected with the first one need no look.
+        for row in np.flatnonzero(groups.first > 0):
+            compare(row)
+        return groups.links(table["set"].to_numpy(), ids)
 
     return link
 
 
+def _linked_members(members: DataFrame, most: int, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that connect the linked members of each set.
+
+    ``members`` has (set, id, size). ``link`` takes (set, id, part) rows and
+    returns links (set, a, b) within each part, ``b`` being the smallest id
+    that ``a`` is connected with there. Sets above ``most`` in size are split.
+    """
+    members = members.checkpoint()
+    large = (members.groupBy("set").agg(F.sum("size").alias("total"), F.min("id").alias("hub")).where(F.col("total") > most)
+             .select("set", "hub", F.ceil(F.col("total") / most).cast("int").alias("parts")).checkpoint())
+    part = lambda parts, seed: F.pmod(F.xxhash64("id", F.lit(seed)), parts).cast("int")
+    every = lambda parts: F.sequence(F.lit(0), parts - 1)
+    placed = members.join(large, "set", "left")
+    own = F.when(F.col("parts").isNull(), F.array(F.lit(0))).when(F.col("id") == F.col("hub"), every(F.col("parts")))
+    found = link(placed.select("set", "id", F.explode(own.otherwise(F.array(part(F.col("parts"), 7)))).alias("part"))).checkpoint()
+
+    at_hub = found.join(large, "set").where(F.col("b") == F.col("hub")).select("set", F.col("a").alias("id")).distinct()
+    split = members.join(large, "set")
+    apart = split.where(F.col("id") != F.col("hub")).join(at_hub, ["set", "id"], "left_anti").checkpoint()
+    if apart.isEmpty():
+        return found.select("a", "b")
+    rest = apart.groupBy("set").agg(F.ceil(F.sum("size") / most).cast("int").alias("rest"))
+    # A task for each part of all members with each part of those apart.
+    cell = lambda row, column: (row * F.col("rest") + column).cast("int")
+    as_any = F.transform(every(F.col("rest")), lambda k: cell(part(F.col("parts"), 7), k))
+    as_apart = F.transform(every(F.col("parts")), lambda k: cell(k, part(F.col("rest"), 11)))
+    spread = split.join(rest, "set").select("set", "id", F.explode(as_any).alias("part")).unionByName(
+        apart.join(rest, "set").select("set", "id", F.explode(as_apart).alias("part"))).distinct()
+    return found.unionByName(link(spread)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` on word shingles.
@@ -181,21 +218,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.sort_array(F.collect_list(F.struct("members", "code"))).alias("common"))
     entered = F.floor(F.size("sketch") * (1 - LIKELY)) + 1 - (F.size("sketch") - F.size("common"))
     listed = (classes.join(rarest, "id").where(entered > 0)
-              .select("id", F.transform("sketch", lambda c: F.shiftright(c, 32).cast("int")).alias("sketch"),
-                      F.explode(F.slice("common", F.lit(1), entered.cast("int"))).alias("entry"))
-              .select("id", "sketch", "entry.code", F.explode(_parts(F.col("entry.members"), LIST_PART)).alias("part"))
-              .select("id", "sketch", F.xxhash64("code", "part").alias("list")))
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    likely = (listed.withColumn("bucket", F.pmod("list", F.lit(buckets))).groupBy("bucket")
-              .applyInArrow(_list_links, "a long, b long"))
-
-    groups = linked_groups(likely)
-    sized = groups.join(classes.select("id", "n_shingles"), "id")
-    sized = sized.join(sized.groupBy("group").agg(F.sum("n_shingles").alias("total")), "group")
-    split = sized.select("id", "group", F.explode(_parts(F.col("total"), GROUP_PART)).alias("part"))
-    exact = texts.join(split, "id").groupBy("group", "part").applyInArrow(_exact_links(words, percent), "a long, b long")
-
-    found = linked_groups(exact).select(F.col("id").alias("class"), "group")
+              .select("id", F.explode(F.slice("common", F.lit(1), entered.cast("int"))).alias("entry"))
+              .select(F.col("entry.code").alias("set"), "id", F.lit(1).alias("size")))
+    sketches = classes.select("id", F.transform("sketch", lambda c: F.shiftright(c, 32).cast("int")).alias("sketch"))
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+
+    def likely(entries: DataFrame) -> DataFrame:
+        buckets = max(least, math.ceil(entries.count() / TASK_ENTRIES))
+        return (entries.join(sketches, "id").groupBy(F.pmod(F.xxhash64("set", "part"), F.lit(buckets)))
+                .applyInArrow(_list_links, LINKS))
+
+    def exact(entries: DataFrame) -> DataFrame:
+        return texts.join(entries, "id").groupBy("set", "part").applyInArrow(_exact_links(words, percent), LINKS)
+
+    groups = linked_groups(_linked_members(listed, LIST_PART, likely))
+    sized = groups.join(classes.select("id", F.col("n_shingles").alias("size")), "id").withColumnRenamed("group", "set")
+    linked = linked_groups(_linked_members(sized, GROUP_PART, exact))
+
+    found = linked.select(F.col("id").alias("class"), "group")
     named = classes.select(*same, F.col("id").alias("class")).join(found, "class", "left")
     joined = sketched.select("id", *same).join(named, same, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("group", "class", "id"))
