@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _sketches(words), "id long, n_shingles long, sum_a long, sum_b long, sketch array<long>").checkpoint()
     same = ["n_shingles", "sum_a", "sum_b"]
     classes = (sketched.where("n_shingles > 0 and id is not null").groupBy(same)
-               .agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")))
+               .agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))).checkpoint()
 
     entries = classes.select("id", F.explode("sketch").alias("code"))
     common = entries.groupBy("code").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
