@@ -17,6 +17,7 @@ from cobuy.llm.batches import pieces
 from cobuy.sources.workspace import work_root
 
 SAMPLE = 400
+SLICES = 256
 FEATURES = 4096
 UNKNOWN = "und"
 
@@ -100,10 +101,13 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> LanguageModel:
     """Fit a model on the ``usable`` rows that have a language, ``SAMPLE`` of each at most."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = (docs.where(usable & F.col(lang_col).isNotNull())
-              .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-              .withColumn("place", place).where(F.col("place") <= SAMPLE).drop("place"))
+    chosen = docs.where(usable & F.col(lang_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw"))
+    # First within slices of a language, so that no task ranks all documents of a frequent one.
+    for among in (["lang", F.pmod(F.hash("id"), F.lit(SLICES))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*among).orderBy("draw", "id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= SAMPLE).drop("place")
+    chosen = chosen.drop("draw")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
