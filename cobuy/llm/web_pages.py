@@ -18,6 +18,7 @@ from cobuy.llm.batches import pieces
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = set("head title script style template noscript iframe object svg canvas audio video datalist textarea".split())
+IN_HEAD = set("html head title base basefont bgsound link meta style script noscript noframes template".split())
 RAW = set("script style textarea title".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote article section".split())
 BLOCKS = SPACED | set("address aside body dd details div dt fieldset figcaption figure footer form header html legend li "
@@ -65,7 +66,14 @@ class _Page:
         self.out: list[str] = []
         self.open = [_Element("", self.out, True)]
 
+    def _leave_head(self) -> None:
+        """Close a head without an end tag, once something comes that cannot stand in it."""
+        if self.open[-1].tag == "head":
+            self._close_to(len(self.open) - 1)
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         while enders := _ENDED_BY.get(tag):
             at = self._innermost(enders)
             if at is None:
@@ -135,6 +143,8 @@ class _Page:
                     element.tag in ("ul", "ol") and self._innermost({"li"})) else LINE)
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and unescape(text).strip(" \t\r\n\f"):
+            self._leave_head()
         top = self.open[-1]
         if top.seen and text:
             text = unescape(text).translate(_MARKS)

@@ -99,6 +99,12 @@ def test_visible_text(spark):
     assert (found[0], found[1], found[3], found[5], found[6], found[8]) == ("", "", "a < b > c", "x", "cell", "deep")
 
 
+def test_head_without_end_tag():
+    assert visible_text("<html><head><title>T</title><p>Hello") == "Hello"
+    assert visible_text("<head>\n<meta charset=utf-8><style>p{}</style>\nHello <b>you</b>") == "Hello you"
+    assert visible_text("<head><link rel=x><script>no</script><noscript>no</noscript></head>yes") == "yes"
+
+
 @pytest.mark.parametrize("shard_rows", [10_000, 700])
 def test_nearest_vectors(spark, monkeypatch, shard_rows):
     monkeypatch.setattr("cobuy.llm.vectors.SHARD_ROWS", shard_rows)
