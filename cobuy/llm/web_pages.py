@@ -38,7 +38,9 @@ _ENDED_BY = {start: {tag for tag, starts in ENDS_AT.items() if start in starts}
              for start in set().union(*ENDS_AT.values())}
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.S)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"']?[^\"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
+_MAY_HIDE = re.compile("hidden|none", re.I)
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 _SPACE = re.compile(r"[ \t\r\n\f]+")
 
 # Marks within the output: a line's end, a blank line, a kept space and a kept line's end.
@@ -47,6 +49,16 @@ _MARKS = dict.fromkeys(map(ord, LINE + GAP + KEPT + HARD), " ")
 _BREAK = re.compile(f" *[{LINE}{GAP}][ {LINE}{GAP}]*")
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element's attributes keep it from being shown."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))  # of a repeated attribute the first counts
+    return "hidden" in values or bool(_HIDING_STYLE.search(unescape(values.get("style", ""))))
+
+
 def _laid_out(parts: list[str]) -> str:
     text = re.sub(" {2,}", " ", "".join(parts))
     return _BREAK.sub(lambda m: GAP if GAP in m[0] else LINE, text).strip(f" {LINE}{GAP}")
@@ -80,7 +92,7 @@ class _Page:
                 break
             self._close_to(at)
         top = self.open[-1]
-        seen = top.seen and tag not in UNSEEN and not ("i" in attributes and _HIDDEN.search(attributes))
+        seen = top.seen and tag not in UNSEEN and not _hides(attributes)
         if tag in VOID:
             if seen and tag in ("br", "hr"):
                 top.out.append(LINE)

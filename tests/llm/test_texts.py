@@ -105,6 +105,13 @@ def test_head_without_end_tag():
     assert visible_text("<head><link rel=x><script>no</script><noscript>no</noscript></head>yes") == "yes"
 
 
+def test_only_attributes_hide():
+    shown = ["title='a hidden gem'", 'class="card hidden wide"', "data-x='style=display:none'", "style='backface-visibility: hidden'"]
+    assert [visible_text(f"<a {a}>text</a>") for a in shown] == ["text"] * 4
+    unseen = ["hidden", "HIDDEN", "id=x hidden=''", "class=a style='color:red; Display : none'", "style=visibility:hidden"]
+    assert [visible_text(f"<a {a}>text</a>") for a in unseen] == [""] * 5
+
+
 @pytest.mark.parametrize("shard_rows", [10_000, 700])
 def test_nearest_vectors(spark, monkeypatch, shard_rows):
     monkeypatch.setattr("cobuy.llm.vectors.SHARD_ROWS", shard_rows)
