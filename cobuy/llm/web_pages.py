@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from cobuy.llm.batches import pieces
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("head title script style template noscript iframe object svg canvas audio video datalist textarea".split())
+UNSEEN = set("head title script style template noscript iframe object svg canvas audio video datalist".split())
 IN_HEAD = set("html head title base basefont bgsound link meta style script noscript noframes template".split())
+# Parts of a drawing: those that show text, and those that are not drawn where they stand.
+DRAWN_TEXT = {"text", "foreignobject"}
+UNDRAWN = set("defs symbol clippath mask pattern marker title desc metadata style script".split())
 RAW = set("script style textarea title".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote article section".split())
 BLOCKS = SPACED | set("address aside body dd details div dt fieldset figcaption figure footer form header html legend li "
@@ -65,12 +68,13 @@ def _laid_out(parts: list[str]) -> str:
 
 
 class _Element:
-    __slots__ = ("tag", "out", "seen", "rows", "count")
+    __slots__ = ("tag", "out", "seen", "rows", "count", "drawn")
 
     def __init__(self, tag: str, out: list[str], seen: bool):
         self.tag, self.out, self.seen = tag, out, seen
         self.rows: list[list[str]] = []
         self.count = 0
+        self.drawn = False  # within a drawing that is shown
 
 
 class _Page:
@@ -92,15 +96,21 @@ class _Page:
                 break
             self._close_to(at)
         top = self.open[-1]
-        seen = top.seen and tag not in UNSEEN and not _hides(attributes)
+        if (top.drawn or tag == "svg") and attributes.endswith("/"):
+            return
+        shown = not _hides(attributes)
+        seen = shown and (top.seen and tag not in UNSEEN or top.drawn and tag in DRAWN_TEXT)
         if tag in VOID:
             if seen and tag in ("br", "hr"):
                 top.out.append(LINE)
             return
         own = tag in ("td", "th", "table")
         element = _Element(tag, [] if own else top.out, seen)
+        element.drawn = shown and (tag == "svg" and top.seen or top.drawn and tag not in UNDRAWN and tag != "foreignobject")
         if not seen:
-            element.out = []
+            element.out = top.out if element.drawn else []
+        elif tag in DRAWN_TEXT:
+            top.out.append(" ")
         elif tag == "tr" and (table := self._table()):
             table.rows.append([])
         elif tag == "li":
@@ -150,6 +160,8 @@ class _Page:
                     table.rows[-1].append(text)
             elif element.tag == "table":
                 above.extend([GAP, _laid_out(element.out), LINE, _aligned(element.rows), GAP])
+            elif element.tag in DRAWN_TEXT:
+                above.append(" ")
             elif element.tag in BLOCKS:
                 above.append(GAP if element.tag in SPACED and not (
                     element.tag in ("ul", "ol") and self._innermost({"li"})) else LINE)
@@ -160,7 +172,7 @@ class _Page:
         top = self.open[-1]
         if top.seen and text:
             text = unescape(text).translate(_MARKS)
-            if any(e.tag == "pre" for e in self.open):
+            if any(e.tag in ("pre", "textarea") for e in self.open):
                 top.out.append(text.replace("\r\n", "\n").replace(" ", KEPT).replace("\n", HARD))
             else:
                 top.out.append(_SPACE.sub(" ", text))
@@ -195,9 +207,11 @@ def visible_text(html: str | None) -> str:
                 page.end(name)
             else:
                 page.start(name, tag[3])
-                if name in RAW:
+                if name in RAW and page.open[-1].tag == name:
                     close = re.compile(f"</{name}", re.I).search(html, at)
-                    at = close.start() if close else len(html)
+                    end = close.start() if close else len(html)
+                    page.text(html[at:end])
+                    at = end
     page.text(html[at:])
     return page.result()
 

@@ -112,6 +112,14 @@ def test_only_attributes_hide():
     assert [visible_text(f"<a {a}>text</a>") for a in unseen] == [""] * 5
 
 
+def test_text_in_fields_and_drawings():
+    assert visible_text("Note: <textarea name=a>one <b>\n two</textarea> end") == "Note: one <b>\n two end"
+    drawing = """<p>a<svg viewBox="0 0 9 9"><title/><defs><text>no</text></defs><style>no</style><path d="M0"/>no
+      <g><text x=1>Jan</text><text x=2>Feb <tspan>7</tspan></text></g><text hidden>no</text></svg>b"""
+    assert visible_text(drawing) == "a Jan Feb 7 b"
+    assert visible_text("<div hidden><svg><text>no</text></svg></div><svg/>yes") == "yes"
+
+
 @pytest.mark.parametrize("shard_rows", [10_000, 700])
 def test_nearest_vectors(spark, monkeypatch, shard_rows):
     monkeypatch.setattr("cobuy.llm.vectors.SHARD_ROWS", shard_rows)
