@@ -32,7 +32,7 @@ def folded(text: bytes | None) -> bytes:
 class ItemAutomaton:
     """Suffix automaton of all items; some states mark the end of a window."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]]):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]]):
         self.words: dict[bytes, int] = {}
         self.next, self.link, self.length = [{}], [-1], [0]
         coded = [(name, [self.words.setdefault(w, len(self.words)) for w in words]) for name, words in items if words]
@@ -49,7 +49,7 @@ class ItemAutomaton:
                 if place >= size:
                     while self.length[self.link[state]] >= size:
                         state = self.link[state]
-                    self.windows.setdefault(state, {}).setdefault(size, set()).add(name)
+                    self.windows.setdefault(state, {}).setdefault(size, set()).update([] if name is None else [name])
         self.shortest = min((min(w) for w in self.windows.values()), default=1)
         # The nearest state with windows among a state and its suffixes.
         self.marked = [-1] * len(self.next)
@@ -168,13 +168,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     order, and ``clean_text`` is the text without those words.
 
     Null texts have no words and stay null. Items without words match nothing;
-    items with equal texts are all listed. An empty benchmark leaves every
+    items with equal texts are all listed. Passages of items with a null id are
+    found and cut as well, but there is no name to list. An empty benchmark leaves every
     document clean.
     """
     spark = docs.sparkSession
     work_root(spark)
     items = benchmark.select(F.col(item_col).cast("string").alias("name"),
-                             F.col(item_text_col).cast("binary").alias("text")).where("name is not null")
+                             F.col(item_text_col).cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // (4 * AUTOMATON_WORDS) + 1
     found = docs.select(F.struct(*carry).alias("doc"), F.col(text_col).cast("binary").alias("text"),
@@ -182,7 +183,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     state = found.schema
     result = f"doc {state['doc'].dataType.simpleString()}, n_words long, n_hit long, items array<string>, clean binary"
     for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("name"), F.lit(passes)) == k).collect()
+        part = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(passes)) == k).collect()
         automaton = ItemAutomaton([(r["name"], folded(r["text"]).split()) for r in part])
         last = k == passes - 1
         found = found.mapInArrow(_match(spark.sparkContext.broadcast(automaton), last), result if last else state)

@@ -72,13 +72,13 @@ def test_benchmark_passages_match_brute_force(make_docs, spark, monkeypatch, wor
     items = [(k, " ".join(word() for _ in range(draw.choice((2, 9, 10, 25, 40))))) for k in range(12)]
     items += [(50, items[4][1].upper()), (51, ""), (52, None), (None, "zz")]
     rows = [(k, " ".join([word() for _ in range(40)] + items[k % 12][1].split() + ["unseen,"] * 3)) for k in range(40)]
-    rows += [(100, None), (101, ""), (102, "?! --"), (103, items[3][1].replace(" ", " - "))]
+    rows += [(100, None), (101, ""), (102, "?! --"), (103, items[3][1].replace(" ", " - ")), (104, "unseen zz unseen")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     windows = defaultdict(set)
     for name, text in items:
         words = (text or "").lower().split()
-        for k in range(max(1, len(words) - 9) if words and name is not None else 0):
-            windows[tuple(words[k : k + 10])].add(str(name))
+        for k in range(max(1, len(words) - 9) if words else 0):
+            windows[tuple(words[k : k + 10])].update([] if name is None else [str(name)])
     for r in benchmark_hits(make_docs(rows), benchmark, carry=("doc_id", "text")).collect():
         words = "".join(c if c.isalnum() else " " for c in (r.doc.text or "").lower()).split()
         hit, found = set(), set()
