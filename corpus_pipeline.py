@@ -23,9 +23,10 @@ MOST_OVERLAP = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without text or letters go."""
+    """Keep documents in some language, also when no labels tell which; only those without text or letters go."""
     model = fit_languages(docs, F.lit(True))
-    return predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    return predict_languages(docs, model).where(
+        (F.col("lang_pred") != UNKNOWN) | F.col("doc.text").rlike(r"\p{L}")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -94,6 +94,11 @@ def test_benchmark_passages_match_brute_force(make_docs, spark, monkeypatch, wor
             assert r.clean_text == r.doc.text
 
 
+def test_documents_without_language_labels_stay(make_docs, spark):
+    docs = make_docs([(1, "a clean text"), (2, "\u6c34"), (3, "12 -- 3!"), (4, ""), (5, None)]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_pipeline_stages(spark, data_root):
     folder = f"{data_root}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("shard", F.lit("own"))
