@@ -85,6 +85,24 @@ def test_personal_data_formats(make_docs):
     assert personal_data(make_docs([(1, "x")]).where("doc_id > 1")).count() == 0
 
 
+@pytest.mark.parametrize("word", ["so", "call"])
+def test_personal_data_in_other_written_forms(make_docs, word):
+    # Made-up numbers and addresses; most phones have no '+'.
+    draw = random.Random(5)
+    digits = lambda n: "".join(draw.choices("0123456789", k=n))
+    forms = [lambda: f"({digits(3)}) 555-{digits(4)}", lambda: f"{digits(3)}.555.{digits(4)}", lambda: f"{digits(3)} 555 {digits(4)}",
+             lambda: f"ann{digits(1)} [at] mail [dot] org"]
+    wanted = {k: forms[k % 4]() for k in range(600)}
+    rows = [(k, f"lorem {word} {text} ipsum") for k, text in wanted.items()]
+    rows += [(1000 + k, f"lorem +1 ({digits(3)}) 555-{digits(4)} ipsum ann@mail.org") for k in range(100)]
+    rows += [(2000 + k, f"on 20{digits(2)}-0{digits(1)}-1{digits(1)} key a{digits(9)}f or {digits(8)} apples") for k in range(300)]
+    rows += [(3000, "lorem (212) 555-0101 (212) 555-0102 ipsum")]
+    found = {r.doc_id: [s.text for s in r.spans] for r in personal_data(make_docs(rows)).collect()}
+    assert all(found[k] == [text] for k, text in wanted.items())
+    assert not any(found[k] for k in range(2000, 2300))
+    assert found[3000] == ["(212) 555-0101", "(212) 555-0102"]
+
+
 def test_visible_text(spark):
     html = """<!doctype html><head><title>no</title><style>p{}</style></head><body><h1>Big &amp; bold</h1>
       <p>One <b>two</b>\n three<p hidden>no<p>Four<br>five<script>"</p>no"</script>
