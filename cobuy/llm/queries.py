@@ -1,5 +1,8 @@
 """Jobs over a data folder: each applies one text operation to a whole table."""
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +12,24 @@ from cobuy.llm.mixing import mix_plan
 from cobuy.llm.near_duplicates import near_duplicates
 from cobuy.llm.personal_data import FORMATS, personal_data, span_list
 from cobuy.llm.sharding import into_shards
+from cobuy.llm.source_audit import source_divergence
 from cobuy.llm.substrings import without_repeats
+from cobuy.llm.token_files import read_token_files, write_token_files
 from cobuy.llm.toxicity import fit_toxicity, score_toxicity
+from cobuy.llm.vector_codes import compress_vectors
 from cobuy.llm.vectors import nearest_vectors
 from cobuy.llm.web_pages import page_texts
+from cobuy.operators.joins import maybe_broadcast
 from cobuy.sources.tables import read_table
+from cobuy.sources.workspace import new_run_dir
 
 SHARDS = 40
 # Bytes that a stored row takes besides its text.
 ROW_BYTES = 16
 TOXIC_FROM = 0.7
+TOKENIZER = "byte_bpe_50k.json"
+# Ends each document in token files.
+END_ID = 2
 
 
 def _fold(doc_id: str, folds: int) -> Column:
@@ -97,3 +108,30 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors to every hundredth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in the token files, and their checksum, as read back from the files.
+
+    ``tokenizer_dir`` defaults to the environment's TOKENIZER_DIR.
+    """
+    folder = new_run_dir(spark, "token_ids")
+    docs = read_table(spark, data_dir, "documents")
+    write_token_files(docs, folder, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER}", END_ID)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def source_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that mark each source."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of 16 bytes with its error, the error of all vectors of its label, and a digest of the codebooks."""
+    codes, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(str(x) for x in books.reshape(-1)).encode()).hexdigest()
+    total = F.least(F.sum(F.col("error").cast("decimal(38,0)")), F.lit(2**63 - 1).cast("decimal(38,0)")).cast("long")
+    labels = codes.groupBy(F.col("label").alias("same")).agg(total.alias("label_error"))
+    return codes.join(maybe_broadcast(labels), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
