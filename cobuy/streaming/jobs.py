@@ -1,41 +1,22 @@
-"""Streaming preparation, daily totals, feed ingestion, pair counts and service monitoring."""
+"""Streaming preparation, daily totals, feed ingestion and service monitoring."""
 
-from typing import Sequence
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cobuy import SEGMENT
 from cobuy.functions.dayparts import daypart_five
 from cobuy.operators import prepare as prep
-from cobuy.operators.graph import unordered_pairs
+from cobuy.operators.joins import maybe_broadcast
 from cobuy.sources.delimited import ingest_interaction_lines
 from cobuy.sources.workspace import path_exists
-
-PREPARED_KEY = ("country", "region", "actor", "stamp", "item", "day", "hhmmss")
+from cobuy.streaming.batches import BatchStore
+from cobuy.streaming.source import file_stream, start
 
 
-def _write_batch(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def _write_batch(df: DataFrame, path: str) -> None:
     """Replace one batch's output folder (idempotent when a batch is replayed)."""
-    if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    else:
-        df.hint("rebalance").write.mode("overwrite").parquet(path)
-
-
-def _read_parts(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows written so far under ``path``, or None when nothing has been written."""
-    if not path_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a folder without files
-            return None
-        raise
+    df.hint("rebalance").write.mode("overwrite").parquet(path)
 
 
 def _deadline(day_col: str, lateness_days: int):
@@ -43,18 +24,6 @@ def _deadline(day_col: str, lateness_days: int):
     return F.timestamp_seconds((F.unix_date(F.col(day_col)) + F.lit(lateness_days + 1)) * F.lit(86400))
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
-    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
-
-
-def _file_stream(spark: SparkSession, source: str, schema: StructType, max_files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
-
-
 # Preparation and daily totals -----------------------------------------------
 #
 # mark(n) is the largest load time seen up to batch n. A day is finished once
@@ -63,74 +32,74 @@ def _file_stream(spark: SparkSession, source: str, schema: StructType, max_files
 # cut-off lies in [mark(n-1), mark(n)), and again those finished earlier for
 # which it brought on-time lines, from a file that came out of order. Closing
 # a bounded replay emits the days from the last mark on. An emission holds
-# whole days and has a folder of its own; the last one that has a day counts.
-
-def _progress(spark: SparkSession, root: str, batch_id: int, batch_max):
-    """(previous mark, mark) of the load clock, recorded per batch."""
-    prev = None
-    seen = _read_parts(spark, f"{root}/progress")
-    if seen is not None:
-        prev = seen.where(F.col("batch_id") < batch_id).agg(F.max("loaded_max")).first()[0]
-    mark = prev if batch_max is None or (prev is not None and prev > batch_max) else batch_max
-    entry = spark.createDataFrame([(mark,)], "loaded_max timestamp")
-    _write_batch(entry, f"{root}/progress/batch_id={batch_id}")
-    return prev, mark
-
-
-def _last_mark(spark: SparkSession, root: str):
-    seen = _read_parts(spark, f"{root}/progress")
-    return None if seen is None else seen.agg(F.max("loaded_max")).first()[0]
-
-
-def _week(day_col: str):
-    return F.date_trunc("week", F.col(day_col)).cast("date")
-
-
-def _finishing(parts: DataFrame, day_col: str, lateness_days: int, lo, hi) -> DataFrame:
-    """Rows of days whose cut-off lies in [lo, hi); None bounds are open."""
-    deadline = _deadline(day_col, lateness_days)
-    out = parts
-    if lo is not None:
-        out = out.where(deadline >= F.lit(lo))
-        # Prune week partitions that end before the first possible day.
-        first_day = F.date_sub(F.to_date(F.lit(lo)), lateness_days + 2)
-        out = out.where(F.col("week") >= F.date_trunc("week", first_day).cast("date"))
-    if hi is not None:
-        out = out.where(deadline < F.lit(hi))
-    return out
-
-
-def _ready(parts: DataFrame, day_col: str, lateness_days: int, lo, hi, batch_id: int | None) -> DataFrame:
-    """Partial rows of the days to emit: those finishing, and finished ones that the batch adds to."""
-    finishing = _finishing(parts, day_col, lateness_days, lo, hi)
-    if batch_id is None or lo is None:
-        return finishing
-    added = parts.where((F.col("batch_id") == batch_id) & (_deadline(day_col, lateness_days) < F.lit(lo)))
-    return finishing.unionByName(parts.join(added.select("week", day_col).distinct(), ["week", day_col], "left_semi"))
-
-
-def _close_number(spark: SparkSession, root: str) -> int:
-    """Emissions of batches have even numbers; closing comes right after the last batch."""
-    seen = _read_parts(spark, f"{root}/progress")
-    return 1 if seen is None else 2 * int(seen.agg(F.max("batch_id")).first()[0]) + 1
-
-
-def _last_emitted(spark: SparkSession, path: str, day_col: str) -> DataFrame:
-    """The rows of each day's last emission."""
-    rows = _read_parts(spark, path)
-    last = rows.groupBy(day_col).agg(F.max("emit").alias("emit"))
-    return rows.join(last, [day_col, "emit"], "left_semi")
-
-
-def _emit_prepared(spark: SparkSession, root: str, lateness_days: int, lo, hi, number: int,
-                   batch_id: int | None = None) -> None:
-    parts = _read_parts(spark, f"{root}/partials")
-    if parts is None:
-        return
-    ready = _ready(parts, "day", lateness_days, lo, hi, batch_id)
-    groups = ready.groupBy(*PREPARED_KEY).agg(F.sum("qty").cast("bigint").alias("qty"))
-    groups = groups.withColumn("daypart", daypart_five("hhmmss"))
-    _write_batch(groups, f"{root}/prepared/emit={number}")
+# whole days; the last one that has a day counts.
+
+class _DailySums:
+    """Sums per key that a stream adds up batch by batch and emits day by day."""
+
+    def __init__(self, spark: SparkSession, root: str, day: str, keys: str, sums: str, emitted: str, lateness_days: int = 7):
+        self.spark, self.root, self.day, self.lateness_days = spark, root, day, lateness_days
+        names = lambda fields: [f.split()[0] for f in fields.split(", ")]
+        self.keys, self.emitted_columns = names(keys), names(emitted)
+        self.emit_schema = f"{emitted}, emit long"
+        add_up = lambda rows: rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in names(sums)])
+        self.partials = BatchStore(spark, f"{root}/partials", f"{keys}, {sums}", add_up, order_by=day)
+        self.marks = BatchStore(spark, f"{root}/progress", "loaded_max timestamp")
+        self.emissions = BatchStore(spark, f"{root}/emitted", self.emit_schema, self.last_emitted, order_by=day)
+
+    def last_emitted(self, rows: DataFrame) -> DataFrame:
+        """The rows of each day's last emission."""
+        last = rows.groupBy(F.col(self.day).alias("last_day")).agg(F.max("emit").alias("last"))
+        return rows.join(last, (F.col(self.day) == F.col("last_day")) & (F.col("emit") == F.col("last")), "left_semi")
+
+    def _finishing(self, rows: DataFrame, lo, hi) -> DataFrame:
+        """Rows of days whose cut-off lies in [lo, hi); None bounds are open."""
+        deadline = _deadline(self.day, self.lateness_days)
+        if lo is not None:
+            # The plain comparison lets the reader skip files of earlier days.
+            first_day = F.date_sub(F.to_date(F.lit(lo)), self.lateness_days + 2)
+            rows = rows.where((deadline >= F.lit(lo)) & (F.col(self.day) >= first_day))
+        return rows if hi is None else rows.where(deadline < F.lit(hi))
+
+    def add(self, partial: DataFrame, batch: int, batch_max, summarize) -> None:
+        """Store a batch's sums and emit the days that it finishes or adds to."""
+        self.partials.add(partial, batch)
+        before = self.marks.only(batch - 1).first()[0] if batch else None
+        mark = before if batch_max is None or (before is not None and before > batch_max) else batch_max
+        self.marks.add(self.spark.createDataFrame([(mark,)], "loaded_max timestamp"), batch)
+        rows = self.partials.before(batch + 1)
+        ready = self._finishing(rows, before, mark) if mark is not None else rows.limit(0)
+        if before is not None:
+            reopened = self.partials.only(batch).where(_deadline(self.day, self.lateness_days) < F.lit(before))
+            ready = ready.unionByName(rows.join(reopened.select(self.day).distinct(), self.day, "left_semi").select(rows.columns))
+        self.emissions.add(summarize(ready).withColumn("emit", F.lit(2 * batch).cast("long")), batch)
+
+    def _closing(self) -> str:
+        return f"{self.root}/closed/{self.partials.batches()}"
+
+    def close(self, summarize) -> None:
+        """Emit the days still open after the last batch."""
+        batches = self.partials.batches()
+        mark = self.marks.only(batches - 1).first()[0] if batches else None
+        left = summarize(self._finishing(self.partials.before(batches), mark, None))
+        _write_batch(left.withColumn("emit", F.lit(2 * batches - 1).cast("long")), self._closing())
+
+    def result(self) -> DataFrame:
+        rows = self.emissions.all()
+        if path_exists(self.spark, self._closing()):
+            rows = rows.unionByName(self.spark.read.schema(self.emit_schema).parquet(self._closing()))
+        return self.last_emitted(rows).select(*self.emitted_columns)
+
+
+def _prepared(spark: SparkSession, root: str, lateness_days: int = 7) -> _DailySums:
+    key = "country string, region string, actor string, stamp string, item int"
+    return _DailySums(spark, root, "day", f"{key}, day date, hhmmss int", "qty long",
+                      f"{key}, qty long, day date, hhmmss int, daypart string", lateness_days)
+
+
+def _sum_groups(rows: DataFrame) -> DataFrame:
+    groups = rows.groupBy("country", "region", "actor", "stamp", "item", "day", "hhmmss").agg(F.sum("qty").alias("qty"))
+    return groups.withColumn("daypart", daypart_five("hhmmss"))
 
 
 def start_prepare(
@@ -148,10 +117,9 @@ def start_prepare(
     Lines loaded after the end of their business day (UTC) plus
     ``lateness_days`` are late: they are written unchanged to ``<root>/late``
     and never reach the result. On-time lines are matched to the cleaned
-    catalogue and summed per group within the batch (``<root>/partials``,
-    by week). Once the load clock passes a day's cut-off, that day's groups
-    are written to ``<root>/prepared``; on-time lines that come after that
-    replace the day.
+    catalogue and summed per group within the batch. Once the load clock
+    passes a day's cut-off, that day's groups are emitted; on-time lines that
+    come after that replace the day.
     """
     catalog = prep.clean_catalog(products)
 
@@ -160,44 +128,33 @@ def start_prepare(
         batch = batch.withColumn("_late", late).persist()
         _write_batch(batch.where("_late").drop("_late"), f"{root}/late/batch_id={batch_id}")
         on_time = batch.where(~F.col("_late")).drop("_late")
-        partial = prep.sum_quantities(prep.attach_products(on_time, catalog)).withColumn("week", _week("day"))
-        _write_batch(partial, f"{root}/partials/batch_id={batch_id}", ["week"])
-        prev, mark = _progress(spark, root, batch_id, batch.agg(F.max("loaded_at")).first()[0])
+        partial = prep.sum_quantities(prep.attach_products(on_time, catalog))
+        newest = batch.agg(F.max("loaded_at")).first()[0]
+        _prepared(batch.sparkSession, root, lateness_days).add(partial, batch_id, newest, _sum_groups)
         batch.unpersist()
-        if mark is not None:
-            _emit_prepared(spark, root, lateness_days, prev, mark, 2 * batch_id, batch_id)
 
-    stream = _file_stream(spark, source, schema, max_files_per_trigger)
-    return _start(stream, handle, f"{root}/_checkpoint", available_now, None)
+    return start(file_stream(spark, source, schema, max_files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 
 
 def close_prepare(spark: SparkSession, root: str, lateness_days: int = 7) -> None:
     """After a bounded replay has ended, emit the days still open."""
-    _emit_prepared(spark, root, lateness_days, _last_mark(spark, root), None, _close_number(spark, root))
+    _prepared(spark, root, lateness_days).close(_sum_groups)
 
 
 def prepare_result(spark: SparkSession, root: str) -> DataFrame:
     """The prepared table written by the stream."""
-    return _last_emitted(spark, f"{root}/prepared", "day").select(
-        "country", "region", "actor", "stamp", "item", "qty", "day", "hhmmss", "daypart"
-    )
+    return _prepared(spark, root).result()
 
 
-TOTALS_KEY = ("store_country", "store_region", "trans_date", "daypart")
+def _totals(spark: SparkSession, root: str, lateness_days: int = 7) -> _DailySums:
+    key = "store_country string, store_region string, trans_date date, daypart string"
+    return _DailySums(spark, root, "trans_date", f"{key}, tx_stamp string", "lines long, units long",
+                      f"{key}, lines long, units long, transactions long", lateness_days)
 
 
-def _emit_totals(spark: SparkSession, root: str, lateness_days: int, lo, hi, number: int,
-                 batch_id: int | None = None) -> None:
-    parts = _read_parts(spark, f"{root}/partials")
-    if parts is None:
-        return
-    ready = _ready(parts, "trans_date", lateness_days, lo, hi, batch_id)
-    totals = ready.groupBy(*TOTALS_KEY).agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("units").cast("bigint").alias("units"),
-        F.count_distinct("tx_stamp").alias("transactions"),
-    )
-    _write_batch(totals, f"{root}/totals/emit={number}")
+def _total_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("store_country", "store_region", "trans_date", "daypart").agg(
+        F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.count_distinct("tx_stamp").alias("transactions"))
 
 
 def start_daily_totals(
@@ -212,8 +169,8 @@ def start_daily_totals(
     """Running lines, units and transactions per store region, day and daypart.
 
     Late lines are counted per business day in ``<root>/late_counts`` and left
-    out. A day's totals are written to ``<root>/totals`` once its cut-off has
-    passed on the load clock, and anew when on-time lines come after that.
+    out. A day's totals are emitted once its cut-off has passed on the load
+    clock, and anew when on-time lines come after that.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         late = _deadline("trans_date", lateness_days) < F.col("loaded_at")
@@ -221,32 +178,45 @@ def start_daily_totals(
         late_counts = batch.where("_late").groupBy("trans_date").agg(F.count(F.lit(1)).alias("late_lines"))
         _write_batch(late_counts, f"{root}/late_counts/batch_id={batch_id}")
         on_time = batch.where(~F.col("_late")).withColumn("daypart", daypart_five("hhmmss"))
-        partial = on_time.groupBy(*TOTALS_KEY, "tx_stamp").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum("line_qty").alias("units")
-        ).withColumn("week", _week("trans_date"))
-        _write_batch(partial, f"{root}/partials/batch_id={batch_id}", ["week"])
-        prev, mark = _progress(spark, root, batch_id, batch.agg(F.max("loaded_at")).first()[0])
+        partial = on_time.groupBy("store_country", "store_region", "trans_date", "daypart", "tx_stamp").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("line_qty").alias("units"))
+        newest = batch.agg(F.max("loaded_at")).first()[0]
+        _totals(batch.sparkSession, root, lateness_days).add(partial, batch_id, newest, _total_up)
         batch.unpersist()
-        if mark is not None:
-            _emit_totals(spark, root, lateness_days, prev, mark, 2 * batch_id, batch_id)
 
-    stream = _file_stream(spark, source, schema, max_files_per_trigger)
-    return _start(stream, handle, f"{root}/_checkpoint", available_now, None)
+    return start(file_stream(spark, source, schema, max_files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 
 
 def close_daily_totals(spark: SparkSession, root: str, lateness_days: int = 7) -> None:
     """After a bounded replay has ended, emit the days still open."""
-    _emit_totals(spark, root, lateness_days, _last_mark(spark, root), None, _close_number(spark, root))
+    _totals(spark, root, lateness_days).close(_total_up)
 
 
 def daily_totals_result(spark: SparkSession, root: str) -> DataFrame:
-    return _last_emitted(spark, f"{root}/totals", "trans_date").select(
-        "store_country", "store_region", "trans_date", "daypart", "lines", "units", "transactions"
-    )
+    return _totals(spark, root).result()
 
 
 # Feed ingestion --------------------------------------------------------------
 
+FEED_ROWS = ("path string, line_no long, country string, region string, actor string, item string, purchases int, "
+             "daypart string")
+FEED_REJECTS = "path string, line_no long, line string, reason string"
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """(path, line_no, line) of text lines that Spark read in splits.
+
+    ``lines`` has (path, line, file, block), the last two telling the split. A
+    line's number is its place in the split plus the lines of the file's
+    earlier splits, so a file may be read by many tasks.
+    """
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    splits = placed.groupBy("file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.join(maybe_broadcast(splits), ["file", "block"]).select("path", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def start_feed_ingest(
     spark: SparkSession,
     source: str,
@@ -255,107 +225,43 @@ def start_feed_ingest(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Ingest whole comma-separated interaction files as they land.
+    """Ingest comma-separated interaction files as they land.
 
-    Each file is read whole, split into numbered lines and parsed by field
-    position; malformed lines go to ``<root>/quarantine``, rows to
-    ``<root>/rows``. The file source's checkpoint records processed files,
-    so a restart skips them.
+    Lines are numbered within their file and parsed by field position;
+    malformed lines go to quarantine. The file source's checkpoint records
+    processed files, so a restart skips them.
     """
-    stream = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(source, wholetext=True)
-    if "path" not in stream.columns:
-        stream = stream.withColumn("path", F.input_file_name())
-    files = stream.select(
-        "path", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line")
-    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    stream = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("lineSep", "\n").text(source)
+    path = F.col("path") if "path" in stream.columns else F.col("_metadata.file_path")
+    lines = stream.select(path.alias("path"), F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+                          F.col("_metadata.file_block_start").alias("block"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = ingest_interaction_lines(batch, sep)
-        _write_batch(rows, f"{root}/rows/batch_id={batch_id}")
-        _write_batch(bad, f"{root}/quarantine/batch_id={batch_id}")
+        good, bad = ingest_interaction_lines(numbered_lines(batch), sep)
+        BatchStore(batch.sparkSession, f"{root}/quarantine", FEED_REJECTS).add(bad, batch_id)
+        BatchStore(batch.sparkSession, f"{root}/rows", FEED_ROWS).add(good, batch_id)
 
-    return _start(files, handle, f"{root}/_checkpoint", available_now, None)
+    return start(lines, handle, f"{root}/_checkpoint", available_now)
 
 
 def feed_ingest_result(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/rows").select(
-        "path", "line_no", "country", "region", "actor", "item", "purchases", "daypart"
-    )
+    return BatchStore(spark, f"{root}/rows", FEED_ROWS).all()
 
 
-# Pair counts -----------------------------------------------------------------
+def feed_ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The malformed lines, each with its file, number and text."""
+    return BatchStore(spark, f"{root}/quarantine", FEED_REJECTS).all()
 
-def start_pair_counts(
-    spark: SparkSession,
-    source: str,
-    schema: StructType,
-    root: str,
-    segment: Sequence[str] = SEGMENT,
-    actor: str = "actor_id",
-    item: str = "item_id",
-    max_files_per_trigger: int = 1,
-    available_now: bool = True,
-    state_buckets: int = 32,
-) -> StreamingQuery:
-    """Keep shared-customer counts of item pairs up to date as rows arrive.
-
-    State is the set of distinct (segment, actor, item) seen so far, stored
-    per batch under ``<root>/vectors`` and partitioned by a hash bucket of
-    (segment, actor), so a batch reads only the state buckets its actors fall
-    in. A batch adds only items new for an actor; each new item pairs once
-    with the actor's earlier items and with the other new ones, and those +1
-    contributions go to ``<root>/deltas``. A replayed batch reads only state
-    from earlier batches, so it rewrites exactly the same output.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col(actor).isNotNull() & F.col(item).isNotNull()).select(
-            *segment, F.col(actor).alias("actor"), F.col(item).alias("item")
-        ).distinct()
-        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*segment, "actor"), F.lit(state_buckets)))
-        # The touched buckets: at most state_buckets small integers.
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        state = _read_parts(spark, f"{root}/vectors")
-        if state is not None:
-            state = state.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
-        key = F.struct(*segment, "actor", "item")
-        if state is not None:
-            rows = rows.withColumn("_k", key).join(state.select(key.alias("_k")), "_k", "left_anti").drop("_k")
-        _write_batch(rows, f"{root}/vectors/batch_id={batch_id}", ["bucket"])
-        fresh = _read_parts(spark, f"{root}/vectors/batch_id={batch_id}")
-        if fresh is None:
-            return
-        fresh = fresh.drop("bucket").withColumn("new", F.lit(True))
-        if state is not None:
-            old = state.drop("batch_id", "bucket").withColumn("new", F.lit(False))
-            actors = fresh.select(*segment, "actor").distinct()
-            k2 = F.struct(*segment, "actor")
-            old = old.withColumn("_a", k2).join(actors.select(k2.alias("_a")), "_a", "left_semi").drop("_a")
-            both = fresh.unionByName(old)
-        else:
-            both = fresh
-        pairs = unordered_pairs(both.select(*segment, "actor", "item", "new"), segment, ["actor"], carry=["new"])
-        deltas = pairs.where(F.col("new_a") | F.col("new_b")).groupBy(*segment, "item_a", "item_b").agg(
-            F.count(F.lit(1)).alias("delta")
-        )
-        _write_batch(deltas, f"{root}/deltas/batch_id={batch_id}")
 
-    stream = _file_stream(spark, source, schema, max_files_per_trigger)
-    return _start(stream, handle, f"{root}/_checkpoint", available_now, None)
+# Service monitor -------------------------------------------------------------
 
+CALL_COUNTS = ("calls", "failures", "empty_replies", "null_replies")
 
-def pair_counts_result(spark: SparkSession, root: str, segment: Sequence[str] = SEGMENT) -> DataFrame:
-    """Current shared-customer count of every ordered pair of different items."""
-    deltas = spark.read.parquet(f"{root}/deltas")
-    key = F.struct(*segment, "item_a", "item_b")
-    total = deltas.groupBy(key.alias("_k")).agg(F.sum("delta").cast("bigint").alias("shared"))
-    one = total.select(*[F.col("_k")[c].alias(c) for c in (*segment, "item_a", "item_b")], "shared")
-    other = one.select(*segment, F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "shared")
-    return one.unionByName(other)
 
+def _calls(spark: SparkSession, root: str) -> BatchStore:
+    return BatchStore(spark, f"{root}/parts", "hour timestamp, tx_id string, " + ", ".join(f"{c} long" for c in CALL_COUNTS),
+                      lambda rows: rows.groupBy("hour", "tx_id").agg(*[F.sum(c).alias(c) for c in CALL_COUNTS]))
 
-# Service monitor -------------------------------------------------------------
 
 def start_service_monitor(
     spark: SparkSession,
@@ -379,18 +285,15 @@ def start_service_monitor(
             F.count(F.when((F.col("status") == 200) & (F.col("reply") == ""), 1)).alias("empty_replies"),
             F.count(F.when(F.col("reply").isNull(), 1)).alias("null_replies"),
         )
-        _write_batch(part, f"{root}/parts/batch_id={batch_id}")
+        _calls(batch.sparkSession, root).add(part, batch_id)
 
-    stream = _file_stream(spark, source, schema, max_files_per_trigger)
-    return _start(stream, handle, f"{root}/_checkpoint", available_now, None)
+    return start(file_stream(spark, source, schema, max_files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 
 
 def service_monitor_result(spark: SparkSession, root: str) -> DataFrame:
     """Per hour: calls, failures, empty replies, null replies and retried transactions."""
-    parts = spark.read.parquet(f"{root}/parts")
-    per_tx_hour = parts.groupBy("hour", "tx_id").agg(
-        *[F.sum(c).alias(c) for c in ("calls", "failures", "empty_replies", "null_replies")]
-    )
+    calls = _calls(spark, root)
+    per_tx_hour = calls.merge(calls.all())
     retried_tx = per_tx_hour.groupBy("tx_id").agg(F.sum("calls").alias("_all")).where(F.col("_all") > 1)
     flagged = per_tx_hour.join(retried_tx.select("tx_id", F.lit(True).alias("_r")), "tx_id", "left")
     return flagged.groupBy("hour").agg(
