@@ -2,15 +2,16 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobuy.functions.dayparts import daypart_five as five_part_label
 from cobuy.operators import audits
 from cobuy.operators import prepare as prep
 from cobuy.plans import inputs
-from cobuy.plans.outputs import lines_with_text
-from cobuy.sources.sinks import materialize, unload_lines
+from cobuy.plans.outputs import lines_with_text, persist_parquet
+from cobuy.sources.delimited import import_rows
+from cobuy.sources.sinks import export_rows, materialize, unload_lines
 from cobuy.sources.workspace import new_run_dir, path_exists, unique_table_name
 
 PREPARED_COLUMNS = ("country", "region", "actor", "stamp", "item", "qty", "day", "hhmmss", "daypart")
@@ -117,6 +118,44 @@ def unload_prepared_text(spark: SparkSession, data_dir: str, days: int = 30) ->
     return lines_with_text(spark, lines, new_run_dir(spark, "prepared_unload"))
 
 
+def prepared_table_transfer(spark: SparkSession, data_dir: str, days: int = 30, sep: str = "\t") -> DataFrame:
+    """Move the prepared rows into a new table by way of text files, as between warehouses; no value changes."""
+    run = new_run_dir(spark, "prepared_transfer")
+    rows = prepared_rows(spark, data_dir, days)
+    export_rows(rows, f"{run}/text", sep)
+    return materialize(import_rows(spark, f"{run}/text", rows.schema, sep), unique_table_name("transferred_sales"), f"{run}/table")
+
+
+def basket_files(lines: DataFrame, cut_day: str, path: str) -> DataFrame:
+    """Split matched sales lines into training and test baskets, written as comma-separated files.
+
+    A transaction is a test basket if its first business day is ``cut_day`` or
+    later. Each part's files (``<path>/part=train`` and ``part=test``) have no header and
+    hold transaction, country, region, customer, item, an unused field and
+    daypart; a value with a comma or quote is quoted. All lines of a transaction follow each
+    other in one file. Repeated lines are written once. Returns the rows.
+    """
+    rows = lines.select(
+        F.col("tx_stamp").alias("tx_id"), F.col("store_country").alias("country"), F.col("store_region").alias("region"),
+        F.col("guest_id").alias("customer_id"), F.col("producthash").cast("string").alias("item_id"),
+        five_part_label("hhmmss").alias("daypart"), "trans_date").distinct()
+    first_day = F.min("trans_date").over(Window.partitionBy("tx_id"))
+    part = F.when(first_day >= F.lit(cut_day).cast("date"), "test").otherwise("train")
+    columns = ["tx_id", "country", "region", "customer_id", "item_id", "daypart"]
+    stored = persist_parquet(rows.withColumn("part", part).select("part", *columns).distinct(), f"{path}/rows")
+    fields = [*columns[:5], F.lit("").alias("unused"), "daypart"]
+    (stored.repartition("part", "tx_id").sortWithinPartitions("part", "tx_id").select("part", *fields).write.partitionBy("part")
+     .option("maxRecordsPerFile", 0).csv(f"{path}/text", emptyValue="", nullValue="", escape='"', ignoreLeadingWhiteSpace=False,
+                                         ignoreTrailingWhiteSpace=False))
+    return stored
+
+
+def train_test_basket_files(spark: SparkSession, data_dir: str, cut_day: str = "2026-05-01") -> DataFrame:
+    """Training and test basket files of all matched sales, split at ``cut_day``."""
+    lines = prep.matched_lines(inputs.sales(spark, data_dir), inputs.products(spark, data_dir))
+    return basket_files(lines, cut_day, new_run_dir(spark, "basket_files"))
+
+
 def _ts(value) -> F.Column:
     return F.lit(value).cast("timestamp")
 

@@ -9,6 +9,7 @@ from cobuy.sources.delimited import (
     load_bulk_lines,
     read_bulk_files,
     load_table,
+    import_rows,
     LAYOUTS,
 )
 from cobuy.sources.sinks import (
@@ -17,6 +18,7 @@ from cobuy.sources.sinks import (
     write_edges,
     unload_lines,
     unload_query,
+    export_rows,
     materialize,
     append_to_table,
     create_catalog,
@@ -35,12 +37,14 @@ __all__ = [
     "load_bulk_lines",
     "read_bulk_files",
     "load_table",
+    "import_rows",
     "LAYOUTS",
     "edge_lines",
     "write_lines",
     "write_edges",
     "unload_lines",
     "unload_query",
+    "export_rows",
     "materialize",
     "append_to_table",
     "create_catalog",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cobuy.functions.numbers import INTEGER_TEXT
-from cobuy.functions.text import split_literal, strip_trailing_cr
+from cobuy.functions.text import check_separator, split_literal, strip_trailing_cr, unescaped_field
 from cobuy.sources.sinks import append_to_table
 
 # Field positions of the documented interaction layout (comma separated,
@@ -246,3 +246,19 @@ def load_table(
     append_to_table(raw.where(~bad).drop("_corrupt_record"), table)
     raw.unpersist()
     return spark.table(table)
+
+
+def import_rows(spark: SparkSession, path: str, schema: StructType, sep: str = "\t") -> DataFrame:
+    """Read the files of ``export_rows``, skipping the first line of each.
+
+    A line with another number of fields than ``schema``, or a value that does
+    not convert to its type, raises an error.
+    """
+    check_separator(sep)
+    lines = spark.read.schema("line string").csv(
+        path, header=True, enforceSchema=True, sep="\x01", quote="", lineSep="\n",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    fields = split_literal("line", sep)
+    checked = F.when(F.size(fields) == len(schema), fields).otherwise(F.raise_error(F.concat(F.lit("wrong number of fields: "), "line")))
+    return lines.select(checked.alias("fields")).select(
+        [unescaped_field(F.col("fields")[k], sep).cast(f.dataType).alias(f.name) for k, f in enumerate(schema)])

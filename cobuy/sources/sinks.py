@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cobuy import SEGMENT
-from cobuy.functions.text import double_text
+from cobuy.functions.text import check_separator, double_text, escaped_field
 
 # Typed product catalogue; the table declares no key.
 PRODUCTS_SCHEMA = StructType(
@@ -71,11 +71,28 @@ def unload_query(df: DataFrame, path: str, sep: str = "\t", null: str = "NULL",
     lines = unload_lines(df, sep, null)
     if not header:
         return write_lines(lines, path)
+    _write_with_header(lines, path, sep.join(df.columns))
+
+
+def _write_with_header(lines: DataFrame, path: str, header: str) -> None:
     # Whole lines go out as the one column of a CSV file, named by the header; a separator is never written.
-    lines.toDF(sep.join(df.columns)).write.mode("errorifexists").csv(
+    lines.toDF(header).write.mode("errorifexists").csv(
         path, header=True, sep="\x01", quote="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
+def export_rows(df: DataFrame, path: str, sep: str = "\t") -> None:
+    """Write rows as delimited text from which ``import_rows`` gets back every value as it was.
+
+    Each file starts with the column names. Null is written as NULL.
+    Separators, line breaks and backslashes in values, empty texts and the text
+    NULL are written with a backslash, so every row is one line. Takes texts,
+    numbers, booleans, dates and timestamps; fails if ``path`` exists.
+    """
+    check_separator(sep)
+    lines = df.select(F.concat_ws(sep, *[escaped_field(F.col(f"`{c}`"), sep) for c in df.columns]).alias("line"))
+    _write_with_header(lines, path, sep.join(df.columns))
+
+
 def materialize(df: DataFrame, table: str, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create-table-as-select under a caller-chosen name; fails if it exists.
 
