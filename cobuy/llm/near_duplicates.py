@@ -10,7 +10,8 @@
 3. Within a list, the sketch of the union estimates the similarity; pairs
    likely to reach the threshold join groups. A pair already in one group is
    not looked at again, and only links that connect a group are passed on.
-4. Within a group, exact similarities on the full shingle sets decide.
+4. Within a group, exact similarities on the full shingle sets decide. The
+   most typical text is compared with all others first, which settles most.
 
 Large lists and groups are split into parts, and each pair of parts is a task
 of its own, so no task holds more than two parts.
@@ -103,25 +104,28 @@ def _likely(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _list_links(table: pa.Table) -> pa.Table:
     """Links that connect the likely pairs within each inverted list of this bucket."""
-    lists = table["list"].to_numpy()
-    order = np.argsort(lists, kind="stable")
-    lists, ids = lists[order], table["id"].to_numpy()[order]
+    lists, ids = table["list"].to_numpy(), table["id"].to_numpy()
+    # By id within each list, so that all lists of near copies link them to the same one.
+    order = np.lexsort((ids, lists))
+    lists, ids = lists[order], ids[order]
     sketches = np.full((len(ids), SKETCH), _NONE, np.int32)
     column = table["sketch"].combine_chunks()
     sizes = np.diff(column.offsets.to_numpy())
     sketches[np.arange(SKETCH) < sizes[:, None]] = column.flatten().to_numpy()
     sketches = sketches[order]
-    groups, left, step = _Groups(len(ids)), np.arange(len(ids)), 0
+    # A document is one node, however many lists it is in.
+    names, node = np.unique(ids, return_inverse=True)
+    groups, left, step = _Groups(len(names)), np.arange(len(ids)), 0
     while len(left):
         step += 1
         left = left[left + step < len(ids)]
         left = left[lists[left] == lists[left + step]]
         for some in np.array_split(left, len(left) // 20_000 + 1):
-            some = some[groups.first[some] != groups.first[some + step]]
+            some = some[groups.first[node[some]] != groups.first[node[some + step]]]
             if len(some):
                 some = some[_likely(sketches[some], sketches[some + step])]
-                groups.join(some, some + step)
-    return groups.links(ids)
+                groups.join(node[some], node[some + step])
+    return groups.links(names)
 
 
 def _exact_links(words: int, percent: int):
@@ -136,18 +140,27 @@ def _exact_links(words: int, percent: int):
         postings = rows[np.argsort(terms, kind="stable")]
         counts = np.bincount(terms)
         starts = np.cumsum(counts) - counts
-        groups, offset = _Groups(len(sets)), 0
-        for row, size in enumerate(sizes):
-            own = terms[offset : offset + size]
-            offset += size
+        ends = np.cumsum(sizes)
+        groups = _Groups(len(sets))
+
+        def compare(row: int) -> None:
+            """Join a document with all that are similar to it."""
+            own = terms[ends[row] - sizes[row] : ends[row]]
             own = own[counts[own] > 1]
-            if not len(own):
-                continue
-            lengths = counts[own]
-            places = np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            common = np.bincount(postings[places], minlength=len(sets))[:row]
-            others = np.flatnonzero(100 * common >= percent * (size + sizes[:row] - common))
-            groups.join(others, np.full(len(others), row))
+            if len(own):
+                lengths = counts[own]
+                places = np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+                common = np.bincount(postings[places], minlength=len(sets))
+                others = np.flatnonzero(100 * common >= percent * (sizes[row] + sizes - common))
+                groups.join(others, np.full(len(others), row))
+
+        # The document whose shingles most others have links nearly all copies at once. After that, the largest
+        # joined set needs no comparison within itself: only the documents outside it are compared, with all.
+        hub = int(np.argmax(np.bincount(rows, weights=counts[terms], minlength=len(sets)) / np.maximum(sizes, 1)))
+        compare(hub)
+        largest = np.bincount(groups.first).argmax()
+        for row in np.flatnonzero(groups.first != largest):
+            compare(row)
         return groups.links(ids)
 
     return link

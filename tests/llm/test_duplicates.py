@@ -84,3 +84,24 @@ def test_empty_tables(make_docs):
     empty = make_docs([(1, "a")]).where("doc_id < 0")
     assert near_duplicates(empty).count() == 0
     assert without_repeats(empty).count() == 0
+
+
+def test_near_copies_of_one_text_need_few_links(make_docs, monkeypatch):
+    draw = random.Random(6)
+    base = [f"w{draw.randrange(10**6)}" for _ in range(200)]
+    rows = []
+    for k in range(2000):
+        words = list(base)
+        for _ in range(draw.randrange(1, 4)):
+            words[draw.randrange(200)] = f"x{draw.randrange(10**6)}"
+        rows.append((k, " ".join(words)))
+    links, grouped = [], near.linked_groups
+
+    def count(found):
+        found = found.checkpoint()
+        links.append(found.distinct().count())
+        return grouped(found)
+
+    monkeypatch.setattr(near, "linked_groups", count)
+    assert {r.component_id for r in near_duplicates(make_docs(rows)).collect()} == {0}
+    assert links[0] < 3 * 2000 and links[1] < 2000 + 100
