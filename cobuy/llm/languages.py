@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobuy.llm.batches import pieces
+from cobuy.operators.joins import maybe_broadcast
 from cobuy.sources.workspace import work_root
 
 SAMPLE = 400
@@ -99,11 +100,18 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> LanguageModel:
-    """Fit a model on the ``usable`` rows that have a language, ``SAMPLE`` of each at most."""
+    """Fit a model on the ``usable`` rows that have a language, ``SAMPLE`` of each at most.
+
+    The sample holds the rows with the smallest hashes of their ids. A
+    language's number of rows tells below which hash they surely lie, so only
+    a few rows of a large language are ranked.
+    """
+    known = docs.where(usable & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    share = F.least(F.lit(1.0), (2 * SAMPLE + 100) / F.count(F.lit(1)))
+    bounds = known.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("bound"))
+    low = known.join(maybe_broadcast(bounds), "lang").where(F.xxhash64("id").cast("double") <= F.col("bound"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = (docs.where(usable & F.col(lang_col).isNotNull())
-              .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-              .withColumn("place", place).where(F.col("place") <= SAMPLE).drop("place"))
+    chosen = low.withColumn("place", place).where(F.col("place") <= SAMPLE).select("id", "lang")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

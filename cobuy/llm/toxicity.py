@@ -1,9 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Words become symbols: insult, threat, target, negation, report, or other. Three
-transducers are composed and rewrite a clause's symbols: one marks insults and
-threats that are negated, one those that are reported speech, one those aimed
-at somebody. The rewritten symbols' weights add up to the clause's weight.
+Words become symbols: insult, threat, target, negation, report, or other.
+Transducers rewrite a clause's symbols one after another: the first, read from
+the clause's end, marks insults and threats with a target after them ("kill
+you"); the others, composed and read from its beginning, mark those with a
+target before them ("you idiot"), those that are negated and those in reported
+speech. The rewritten symbols' weights add up to the clause's weight. A text is
+judged by its few heaviest clauses, so a long text isn't worse for its length.
 
 Insults are word stems: a short general list, and stems that labelled toxic
 texts have and others lack. Labels also turn the clause weights into a score.
@@ -25,14 +28,17 @@ from cobuy.sources.workspace import work_root
 # Learned from at most this many labelled texts.
 SAMPLE = 12_000
 STEM = (4, 8)
-REACH = 3
+# How many words a target, a negation or a word of reporting reaches.
+REACH = {"target": 3, "negation": 3, "report": 12}
 
 INSULTS = "idiot moron imbecile scum stupid worthless pathetic disgusting loser vermin bastard asshole".split()
 THREATS = "kill hurt destroy murder strangle stab".split()
 TARGETS = "you your yours u he she they du dich ihr tu te toi vous usted ustedes".split()
 NEGATIONS = "not no never isn't aren't don't won't nicht kein keine pas jamais nunca".split()
 REPORTS = "said says called calls wrote quoted sagte schrieb disait dijo".split()
-WEIGHTS = {"insult": 1.0, "insult aimed": 1.5, "threat": 0.2, "threat aimed": 1.5}
+WEIGHTS = {"insult": 1.0, "insult aimed": 2.0, "threat": 0.1, "threat aimed": 2.0}
+# So many clauses speak for a text.
+CLAUSES = 3
 # What is left of a weight when the clause denies or reports the words.
 SOFTENED = {"negated": 0.5, "reported": 0.5}
 
@@ -41,19 +47,29 @@ _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*")
 
 
 def _mark(trigger: str, label: str):
-    """A transducer that adds ``label`` to insults and threats up to ``REACH`` words after a trigger."""
+    """A transducer that adds ``label`` to insults and threats within the trigger's ``REACH``."""
 
     def step(state: int, symbol: str) -> tuple[int, str]:
         if symbol == trigger:
-            return REACH, symbol
+            return REACH[trigger], symbol
         if state and symbol.startswith(("insult", "threat")):
-            return state, f"{symbol} {label}"
+            return state, symbol if label in symbol else f"{symbol} {label}"
         return max(0, state - 1), symbol
 
     return step
 
 
-_STEPS = (_mark("target", "aimed"), _mark("negation", "negated"), _mark("report", "reported"))
+_AIM = _mark("target", "aimed")
+_STEPS = (_AIM, _mark("negation", "negated"), _mark("report", "reported"))
+
+
+def aimed(symbols: list[str]) -> list[str]:
+    """Mark insults and threats that have a target after them."""
+    out, state = [], 0
+    for symbol in reversed(symbols):
+        state, symbol = _AIM(state, symbol)
+        out.append(symbol)
+    return out[::-1]
 
 
 @lru_cache(maxsize=None)
@@ -86,18 +102,21 @@ class ToxicityGrammar:
         return self.symbols.get(word, "other")
 
     def evidence(self, text: str | None) -> float:
-        """The weights of all clauses together, on a logarithmic scale."""
+        """The weights of the heaviest clauses together, on a logarithmic scale."""
         text = (text or "").lower()
         known = {w: self._symbol(w) for w in set(_WORD.findall(text))}
         if not {"insult", "threat"} & set(known.values()):
             return 0.0
-        total = 0.0
+        weights = []
         for clause in _CLAUSE.split(text):
-            states = (0,) * len(_STEPS)
-            for word in _WORD.findall(clause):
-                states, weight = composed(states, known.get(word, "other"))
-                total += weight
-        return float(np.log1p(total))
+            symbols = [known.get(word, "other") for word in _WORD.findall(clause)]
+            if "insult" in symbols or "threat" in symbols:
+                states, total = (0,) * len(_STEPS), 0.0
+                for symbol in aimed(symbols):
+                    states, weight = composed(states, symbol)
+                    total += weight
+                weights.append(total)
+        return float(np.log1p(sum(sorted(weights)[-CLAUSES:])))
 
     def score(self, evidence: float) -> float:
         return float(1 / (1 + np.exp(-(self.offset + self.slope * evidence))))

@@ -20,6 +20,8 @@ LINKS = 16
 BEAM = 320
 SHARD_ROWS = 10_000
 QUERY_ROWS = 50_000
+LARGE = 1e12
+MOST = {np.float32: 1e15, np.float64: 1e150}
 
 
 def _nearest(found: np.ndarray, distances: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,14 +149,20 @@ def _search_shard(k: int):
             order = np.random.default_rng(7).permutation(nodes.num_rows)
             exact = np.array(nodes["vector"].to_pylist())[order]
             ids = nodes["ids"].to_pylist()
-            graph = SmallWorld(exact.astype(np.float32))
+            # Single precision holds usual vectors; large ones keep double, scaled so that their squares are finite.
+            scale = 2.0 ** max(0, int(np.log2(np.abs(exact).max())) - 400)
+            kind = np.float32 if np.abs(exact).max() < LARGE else np.float64
+            graph = SmallWorld((exact / scale).astype(kind))
             names = queries["query_id"].to_pylist()
             wanted = np.array(queries["vector"].to_pylist())
             for low in range(0, len(names), 1024):
-                found, _ = graph.search(wanted[low : low + 1024].astype(np.float32), BEAM)
+                # A query beyond the shard's own scale stands at its edge.
+                asked = np.clip(wanted[low : low + 1024] / scale, -MOST[kind], MOST[kind])
+                found, _ = graph.search(asked.astype(kind), BEAM)
                 for name, vector, near in zip(names[low : low + 1024], wanted[low : low + 1024], found):
                     near = near[near >= 0]
-                    far = np.sqrt(((exact[near] - vector) ** 2).sum(axis=1))
+                    shrink = max(scale, 2.0 ** max(0, int(np.log2(np.abs(vector).max())) - 400))
+                    far = np.sqrt(((exact[near] / shrink - vector / shrink) ** 2).sum(axis=1)) * shrink
                     best = sorted((d, i) for d, node in zip(far.tolist(), near) for i in ids[order[node]] if i != name)[:k]
                     out[0].extend([name] * len(best))
                     out[1].extend(i for _, i in best)
@@ -171,7 +179,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
 
     Returns (query_id, rank, vec_id, score), rank from 1, ties to the smaller
     id. Vectors that are null, empty, all zero or have null or non-finite parts
-    take no part, on either side. Queries are searched in blocks of
+    take no part, on either side. Vectors of another length than the query's are
+    not compared with it. Queries are searched in blocks of
     ``QUERY_ROWS``, each block in every shard.
     """
     work_root(vectors.sparkSession)
@@ -192,7 +201,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = nodes.select("vector", "ids", F.pmod(F.hash("vector"), F.lit(shards)).alias("shard"), every(blocks).alias("block"))
     right = asked.select("query_id", "vector", F.pmod(F.hash("query_id"), F.lit(blocks)).alias("block"), every(shards).alias("shard"))
-    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(
+    keys = ["shard", "block", F.size("vector")]
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
         _search_shard(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

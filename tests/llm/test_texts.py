@@ -39,11 +39,15 @@ def test_languages_by_family(spark):
 def test_grammar_weighs_clauses():
     # Made-up sentences.
     grammar = ToxicityGrammar(["idiot"])
+    threat, harmless = (grammar.score(grammar.evidence(t)) for t in ("I will kill you", "kill the process"))
+    assert threat > 0.7 > 0.3 > harmless
     aimed, plain, denied, said = map(grammar.evidence, (
         "You are an idiot.", "What an idiot", "you are not an idiot", "he wrote: fine. She called you idiot"))
     assert aimed > plain > 0 and denied < aimed and said < aimed
     assert grammar.evidence("You are kind. Nice idiom") == grammar.evidence(None) == 0
-    assert grammar.evidence("I will hurt you") < grammar.evidence("you, I will hurt")
+    assert grammar.evidence("I will hurt you") == grammar.evidence("you, I will hurt") > 5 * grammar.evidence("it may hurt the process")
+    assert grammar.evidence("He said that you are an idiot") < aimed
+    assert grammar.evidence("you idiot. " * 100) == grammar.evidence("you idiot. " * 3)  # length alone adds nothing
 
 
 def test_toxicity_learns_stems(make_docs, spark):
@@ -162,3 +166,20 @@ def test_nearest_vectors(spark, monkeypatch, shard_rows):
     assert hits >= 0.95 * 200
     three = vectors.where("vec_id < 3 or vec_id = 3000")
     assert nearest_vectors(three, three.where("vec_id = 0")).count() == 2
+
+
+@pytest.mark.parametrize("size", [1e20, 1e200])
+def test_nearest_vectors_of_any_size_and_length(spark, size):
+    x = np.random.default_rng(6).normal(size=(60, 4))
+    x[::3] *= size
+    rows = [(k, v.tolist()) for k, v in enumerate(x)] + [(100 + k, [float(k + 1)] * 3) for k in range(5)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_vectors(vectors, vectors).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    for k in range(60):
+        far = np.array([np.hypot.reduce(v - x[k]) for v in x])
+        best = [i for i in np.lexsort((np.arange(60), far)) if i != k][:10]
+        found = [i for _, i in sorted(got[k])]
+        assert len(found) == 10 and sorted(far[found].tolist()) == pytest.approx(far[best].tolist(), rel=1e-9)
+    assert {i for _, i in got[102]} == {100, 101, 103, 104}
