@@ -7,6 +7,7 @@ columns. What a browser does not show is left out.
 """
 
 import re
+from collections import Counter, defaultdict
 from html import unescape
 from typing import Iterator
 
@@ -46,6 +47,9 @@ _MAY_HIDE = re.compile("hidden|none", re.I)
 _HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 _SPACE = re.compile(r"[ \t\r\n\f]+")
 
+# Lists are indented up to this depth.
+DEEPEST = 40
+
 # Marks within the output: a line's end, a blank line, a kept space and a kept line's end.
 LINE, GAP, KEPT, HARD = "\x01", "\x02", "\x03", "\x04"
 _MARKS = dict.fromkeys(map(ord, LINE + GAP + KEPT + HARD), " ")
@@ -62,25 +66,54 @@ def _hides(attributes: str) -> bool:
     return "hidden" in values or bool(_HIDING_STYLE.search(unescape(values.get("style", ""))))
 
 
+def _span(attributes: str, name: str) -> int:
+    """How many columns or rows a table cell takes up."""
+    found = re.search(rf"\b{name}\s*=\s*[\"']?\s*(\d{{1,3}})", attributes, re.I) if attributes else None
+    return max(1, int(found[1])) if found else 1
+
+
 def _laid_out(parts: list[str]) -> str:
     text = re.sub(" {2,}", " ", "".join(parts))
     return _BREAK.sub(lambda m: GAP if GAP in m[0] else LINE, text).strip(f" {LINE}{GAP}")
 
 
 class _Element:
-    __slots__ = ("tag", "out", "seen", "rows", "count", "drawn")
+    __slots__ = ("tag", "out", "seen", "rows", "count", "drawn", "spans", "covered")
 
-    def __init__(self, tag: str, out: list[str], seen: bool):
-        self.tag, self.out, self.seen = tag, out, seen
+    def __init__(self, tag: str, out: list[str], seen: bool, spans: tuple[int, int] = (1, 1)):
+        self.tag, self.out, self.seen, self.spans = tag, out, seen, spans
         self.rows: list[list[str]] = []
+        self.covered: dict[int, int] = defaultdict(int)  # by column: how many rows a cell above still takes up
         self.count = 0
         self.drawn = False  # within a drawing that is shown
 
+    def add_row(self) -> None:
+        self.fill()
+        self.rows.append([])
+
+    def fill(self) -> None:
+        """Leave the places empty that cells above take up."""
+        while self.rows and self.covered[len(self.rows[-1])] > 0:
+            self.covered[len(self.rows[-1])] -= 1
+            self.rows[-1].append("")
+
+    def add_cell(self, text: str, columns: int, rows: int) -> None:
+        if not self.rows:
+            self.rows.append([])
+        self.fill()
+        for k in range(columns):
+            self.covered[len(self.rows[-1])] = rows - 1
+            self.rows[-1].append("" if k else text)
+
 
 class _Page:
     def __init__(self) -> None:
         self.out: list[str] = []
         self.open = [_Element("", self.out, True)]
+        # What is open, by tag, so that deep pages need no search through all open elements.
+        self.tags: Counter[str] = Counter()
+        self.tables: list[_Element] = []
+        self.lists: list[_Element] = []
 
     def _leave_head(self) -> None:
         """Close a head without an end tag, once something comes that cannot stand in it."""
@@ -105,26 +138,34 @@ class _Page:
                 top.out.append(LINE)
             return
         own = tag in ("td", "th", "table")
-        element = _Element(tag, [] if own else top.out, seen)
+        spans = (_span(attributes, "colspan"), _span(attributes, "rowspan")) if tag in ("td", "th") else (1, 1)
+        element = _Element(tag, [] if own else top.out, seen, spans)
         element.drawn = shown and (tag == "svg" and top.seen or top.drawn and tag not in UNDRAWN and tag != "foreignobject")
         if not seen:
             element.out = top.out if element.drawn else []
         elif tag in DRAWN_TEXT:
             top.out.append(" ")
-        elif tag == "tr" and (table := self._table()):
-            table.rows.append([])
+        elif tag == "tr" and self.tables:
+            self.tables[-1].add_row()
         elif tag == "li":
-            lists = [e for e in self.open if e.tag in ("ul", "ol")]
+            lists = self.lists
             if lists:
                 lists[-1].count += 1
             mark = f"{lists[-1].count}." if lists and lists[-1].tag == "ol" else "-"
-            top.out.append(LINE + KEPT * 2 * max(0, len(lists) - 1) + mark + KEPT)
+            top.out.append(LINE + KEPT * 2 * min(DEEPEST, max(0, len(lists) - 1)) + mark + KEPT)
         elif tag in BLOCKS and not own:
             top.out.append(GAP if tag in SPACED and not (tag in ("ul", "ol") and self._innermost({"li"})) else LINE)
         self.open.append(element)
+        self.tags[tag] += 1
+        if tag == "table":
+            self.tables.append(element)
+        elif tag in ("ul", "ol"):
+            self.lists.append(element)
 
     def _innermost(self, tags: set[str]) -> int | None:
         """The innermost open element with one of these tags, if nothing walls it off."""
+        if not any(self.tags[t] for t in tags):
+            return None
         for at in range(len(self.open) - 1, 0, -1):
             tag = self.open[at].tag
             if tag in tags:
@@ -133,11 +174,8 @@ class _Page:
                 return None
         return None
 
-    def _table(self) -> _Element | None:
-        return next((e for e in reversed(self.open) if e.tag == "table"), None)
-
     def end(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
+        for at in range(len(self.open) - 1, 0, -1) if self.tags[tag] else ():
             if self.open[at].tag == tag:
                 return self._close_to(at)
             if self.open[at].tag == "table" and tag in CELLS:
@@ -147,17 +185,19 @@ class _Page:
     def _close_to(self, at: int) -> None:
         while len(self.open) > at:
             element = self.open.pop()
+            self.tags[element.tag] -= 1
+            for stack in (self.tables, self.lists):
+                if stack and stack[-1] is element:
+                    stack.pop()
             if not element.seen:
                 continue
             above = self.open[-1].out
             if element.tag in ("td", "th"):
-                table = self._table()
                 text = re.sub(f"[ {LINE}{GAP}{KEPT}{HARD}]+", " ", _laid_out(element.out)).strip()
-                if table is None:
-                    above.append(f" {text} ")
+                if self.tables:
+                    self.tables[-1].add_cell(text, *element.spans)
                 else:
-                    table.rows = table.rows or [[]]
-                    table.rows[-1].append(text)
+                    above.append(f" {text} ")
             elif element.tag == "table":
                 above.extend([GAP, _laid_out(element.out), LINE, _aligned(element.rows), GAP])
             elif element.tag in DRAWN_TEXT:
@@ -172,7 +212,7 @@ class _Page:
         top = self.open[-1]
         if top.seen and text:
             text = unescape(text).translate(_MARKS)
-            if any(e.tag in ("pre", "textarea") for e in self.open):
+            if self.tags["pre"] or self.tags["textarea"]:
                 top.out.append(text.replace("\r\n", "\n").replace(" ", KEPT).replace("\n", HARD))
             else:
                 top.out.append(_SPACE.sub(" ", text))
@@ -198,7 +238,11 @@ def _aligned(rows: list[list[str]]) -> str:
 def visible_text(html: str | None) -> str:
     """The text that a reader of the page sees; null gives an empty text."""
     page, at, html = _Page(), 0, html or ""
-    while tag := _TAG.search(html, at):
+    # No tag ends after the last bracket; a comment may be left open.
+    last = html.rfind(">") + 1
+    if html.rfind("<!--") >= last:
+        last = len(html)
+    while tag := _TAG.search(html, at, last):
         page.text(html[at : tag.start()])
         at = tag.end()
         if name := tag[2]:

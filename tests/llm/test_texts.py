@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -183,3 +184,23 @@ def test_nearest_vectors_of_any_size_and_length(spark, size):
         found = [i for _, i in sorted(got[k])]
         assert len(found) == 10 and sorted(far[found].tolist()) == pytest.approx(far[best].tolist(), rel=1e-9)
     assert {i for _, i in got[102]} == {100, 101, 103, 104}
+
+
+def test_merged_cells_keep_columns_aligned():
+    table = "<table><tr><th colspan=2>Name<th>No<tr><td rowspan=2>Ann<td>Lee<td>7<tr><td>Bo<td>12<tr><td>x<td>y<td>z</table>"
+    assert visible_text(table).split("\n") == ["Name       No", "Ann   Lee  7", "      Bo   12", "x     y    z"]
+
+
+@pytest.mark.parametrize("piece", ["<div>a", "<a ", "<ul><li>a", "<tr><td>a", "<!-- ", "<font>", '<a title="x>'])
+def test_long_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    visible_text(piece * 60_000 + "</b>" * 1000)
+    assert time.process_time() - start < 30
+
+
+def test_texts_with_many_addresses(make_docs):
+    text = "a@b.cd 10.0.0.1 " * 4000
+    start = time.monotonic()
+    (found,) = personal_data(make_docs([(1, text)])).collect()
+    assert [(s.start, s.end) for s in found.base[:3]] == [(0, 6), (7, 15), (16, 22)] and len(found.base) == 8000
+    assert time.monotonic() - start < 60
