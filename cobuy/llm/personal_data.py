@@ -77,6 +77,9 @@ GENERATORS: list[tuple[str, str, str, Callable[[Column], Column]]] = [
 KINDS = [name for name, *_ in FORMATS] + ["number", "spelled_email"]
 
 
+BLOCK = 100
+
+
 def find_spans(text: Column, kind: int, sign: str, pattern: str, valid: Callable[[Column], Column]) -> Column:
     """All valid matches of a pattern with their places in code points, end exclusive."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -92,8 +95,20 @@ def find_spans(text: Column, kind: int, sign: str, pattern: str, valid: Callable
         found = F.when(pair["m"].isNotNull() & valid(pair["m"]), F.array(span)).otherwise(F.array())
         return F.struct(end.alias("at"), F.concat(done["spans"], found.cast(_SPANS)).alias("spans")).cast(state)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")).cast(state)
-    return F.when(text.rlike(sign), F.aggregate(pairs, start, step, lambda done: done["spans"])).otherwise(F.array().cast(_SPANS))
+    # An array is copied whenever it grows, so spans are gathered block by block.
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(BLOCK)), lambda k: F.slice(pairs, k, BLOCK))
+    whole = f"struct<at:int,spans:array<{_SPANS}>>"
+
+    def add_block(done: Column, block: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), F.array().cast(_SPANS).alias("spans")).cast(state)
+        added = F.aggregate(block, start, step)
+        # The inner array binds the block's spans, which are read twice.
+        return F.transform(F.array(added), lambda a: F.struct(
+            a["at"].alias("at"), F.array_append(done["spans"], a["spans"]).alias("spans")).cast(whole))[0]
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans")).cast(whole)
+    found = F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["spans"]))
+    return F.when(text.rlike(sign), found).otherwise(F.array().cast(_SPANS))
 
 
 FEATURES = ["spelled", "digits", "groups", "first", "last", "checked", "contact", "glued"]
