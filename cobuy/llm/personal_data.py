@@ -96,7 +96,8 @@ def find_spans(text: Column, kind: int, sign: str, pattern: str, valid: Callable
         return F.struct(end.alias("at"), F.concat(done["spans"], found.cast(_SPANS)).alias("spans")).cast(state)
 
     # An array is copied whenever it grows, so spans are gathered block by block.
-    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(BLOCK)), lambda k: F.slice(pairs, k, BLOCK))
+    blocks = lambda pairs: F.transform(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(BLOCK)),
+                                       lambda k: F.slice(pairs, k, BLOCK))
     whole = f"struct<at:int,spans:array<{_SPANS}>>"
 
     def add_block(done: Column, block: Column) -> Column:
@@ -107,7 +108,8 @@ def find_spans(text: Column, kind: int, sign: str, pattern: str, valid: Callable
             a["at"].alias("at"), F.array_append(done["spans"], a["spans"]).alias("spans")).cast(whole))[0]
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans")).cast(whole)
-    found = F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["spans"]))
+    # The outer array binds the matches, which every block reads, so that the text is searched once.
+    found = F.transform(F.array(pairs), lambda p: F.aggregate(blocks(p), start, add_block, lambda done: F.flatten(done["spans"])))[0]
     return F.when(text.rlike(sign), found).otherwise(F.array().cast(_SPANS))
 
 
