@@ -6,6 +6,8 @@ each word. Words that no item has reset it, so only runs of known words that
 are long enough to matter are streamed.
 """
 
+from array import array
+from bisect import bisect_left
 from typing import Iterator
 
 import numpy as np
@@ -18,7 +20,7 @@ from cobuy.sources.workspace import work_root
 
 WINDOW = 10
 # Items are put into automata of about this many words; each further automaton is another pass over the documents.
-AUTOMATON_WORDS = 200_000
+AUTOMATON_WORDS = 2_000_000
 
 _KEPT = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
 _FOLD = bytes(b if b in _KEPT else b + 32 if 0x41 <= b <= 0x5A else 32 for b in range(256))
@@ -29,87 +31,166 @@ def folded(text: bytes | None) -> bytes:
     return (text or b"").translate(_FOLD)
 
 
-class ItemAutomaton:
-    """Suffix automaton of all items; some states mark the end of a window."""
+class _Growing:
+    """A suffix automaton that takes words one by one.
 
-    def __init__(self, items: list[tuple[str | None, list[bytes]]]):
-        self.words: dict[bytes, int] = {}
-        self.next, self.link, self.length = [{}], [-1], [0]
-        coded = [(name, [self.words.setdefault(w, len(self.words)) for w in words]) for name, words in items if words]
-        for _, codes in coded:
-            last = 0
-            for code in codes:
-                last = self._extend(last, code)
-        # By state: the windows (length, items) that end there, shortest first.
-        self.windows: dict[int, dict[int, set[str]]] = {}
-        for name, codes in coded:
-            size, state = min(WINDOW, len(codes)), 0
-            for place, code in enumerate(codes, 1):
-                state = self.next[state][code]
-                if place >= size:
-                    while self.length[self.link[state]] >= size:
-                        state = self.link[state]
-                    self.windows.setdefault(state, {}).setdefault(size, set()).update([] if name is None else [name])
-        self.shortest = min((min(w) for w in self.windows.values()), default=1)
-        # The nearest state with windows among a state and its suffixes.
-        self.marked = [-1] * len(self.next)
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
-            self.marked[state] = state if state in self.windows else self.marked[self.link[state]]
-
-    def _state(self, length: int, follow: dict[int, int], link: int) -> int:
-        self.next.append(follow)
-        self.link.append(link)
+    Most states are followed by a single word, kept in ``code`` and ``to``; ``more`` has the further ones.
+    """
+
+    def __init__(self) -> None:
+        self.code, self.to = array("i", [-1]), array("i", [-1])
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        self.more: dict[int, dict[int, int]] = {}
+
+    def follow(self, state: int, code: int) -> int:
+        """The state behind ``state`` and one more word, -1 if no item has that sequence."""
+        if self.code[state] == code:
+            return self.to[state]
+        more = self.more.get(state)
+        return more.get(code, -1) if more else -1
+
+    def _connect(self, state: int, code: int, to: int) -> None:
+        if self.code[state] in (-1, code):
+            self.code[state], self.to[state] = code, to
+        else:
+            self.more.setdefault(state, {})[code] = to
+
+    def _state(self, length: int, like: int | None = None) -> int:
+        """A new state, followed by the same words as ``like``."""
+        new = len(self.link)
+        self.code.append(-1 if like is None else self.code[like])
+        self.to.append(-1 if like is None else self.to[like])
+        self.link.append(0 if like is None else self.link[like])
         self.length.append(length)
-        return len(self.next) - 1
+        if like in self.more:
+            self.more[new] = dict(self.more[like])
+        return new
 
     def _split(self, state: int, code: int) -> int:
         """The state of the sequence ``state`` + ``code`` as its own longest sequence."""
-        target = self.next[state][code]
+        target = self.follow(state, code)
         if self.length[target] == self.length[state] + 1:
             return target
-        copy = self._state(self.length[state] + 1, dict(self.next[target]), self.link[target])
+        copy = self._state(self.length[state] + 1, like=target)
         self.link[target] = copy
-        while state >= 0 and self.next[state].get(code) == target:
-            self.next[state][code] = copy
+        while state >= 0 and self.follow(state, code) == target:
+            self._connect(state, code, copy)
             state = self.link[state]
         return copy
 
-    def _extend(self, last: int, code: int) -> int:
-        if code in self.next[last]:
+    def extend(self, last: int, code: int) -> int:
+        """Add the sequence of state ``last`` and one more word; returns its state."""
+        if self.follow(last, code) >= 0:
             return self._split(last, code)
-        new = self._state(self.length[last] + 1, {}, 0)
-        while last >= 0 and code not in self.next[last]:
-            self.next[last][code] = new
+        new = self._state(self.length[last] + 1)
+        while last >= 0 and self.follow(last, code) < 0:
+            self._connect(last, code, new)
             last = self.link[last]
         if last >= 0:
             self.link[new] = self._split(last, code)
         return new
 
+
+def _flat(values: np.ndarray) -> array:
+    return array("i", values.astype("i").tobytes())
+
+
+class ItemAutomaton:
+    """Suffix automaton of all items in flat arrays, about 50 bytes for each word of the items.
+
+    Windows are numbered by the state they end in, then by length. Window w ends in state s if
+    ``first[s] <= w < first[s + 1]``, has ``sizes[w]`` words and is in the items
+    ``owners[owned[w] : owned[w + 1]]``.
+    """
+
+    def __init__(self, items: list[tuple[str | None, list[bytes]]]):
+        self.words: dict[bytes, int] = {}
+        self.names = [name for name, _ in items]
+        coded = [array("i", [self.words.setdefault(w, len(self.words)) for w in words]) for _, words in items]
+        grown = _Growing()
+        for codes in coded:
+            last = 0
+            for code in codes:
+                last = grown.extend(last, code)
+        self.code, self.to, self.link, self.length = grown.code, grown.to, grown.link, grown.length
+        self._pack_branches(grown)
+        self._pack_windows(grown, coded)
+
+    def _pack_branches(self, grown: _Growing) -> None:
+        """Further words of state s lie sorted in ``more`` from ``branch[s]`` to ``branch[s + 1]``; ``starts`` has the first state's."""
+        self.starts = array("i", [grown.follow(0, code) for code in range(len(self.words))])
+        pairs = [(state << 32 | code, to) for state, more in grown.more.items() if state for code, to in more.items()]
+        keys, targets = np.array(pairs, np.int64).reshape(-1, 2).T
+        order = np.argsort(keys)
+        self.more, self.more_to = _flat(keys[order] & 0xFFFFFFFF), _flat(targets[order])
+        self.branch = _flat(np.searchsorted(keys[order] >> 32, np.arange(len(self.link) + 1)))
+
+    def _pack_windows(self, grown: _Growing, coded: list[array]) -> None:
+        ends, sizes, owners = array("i"), array("i"), array("i")
+        for owner, codes in enumerate(coded):
+            size, state = min(WINDOW, len(codes)), 0
+            for place, code in enumerate(codes, 1):
+                state = grown.follow(state, code)
+                if place >= size:
+                    while self.length[self.link[state]] >= size:
+                        state = self.link[state]
+                    ends.append(state)
+                    sizes.append(size)
+                    owners.append(owner)
+        rows = np.array([ends, sizes, owners], np.int32)
+        rows = rows[:, np.lexsort(rows[::-1])]
+        rows = rows[:, (np.diff(rows, prepend=-1) != 0).any(axis=0)]
+        heads = np.flatnonzero((np.diff(rows[:2], prepend=-1) != 0).any(axis=0))
+        self.sizes, self.owners = _flat(rows[1, heads]), _flat(rows[2])
+        self.owned = _flat(np.append(heads, rows.shape[1]))
+        states = np.arange(len(self.link) + 1)
+        first = np.searchsorted(rows[0, heads], states)
+        self.first = _flat(first)
+        self.shortest = min(self.sizes, default=1)
+        # The nearest state with windows among a state and its suffixes, 0 if there is none.
+        marked = np.where(np.diff(first) > 0, states[:-1], np.maximum(np.frombuffer(self.link, np.int32), 0))
+        while (further := marked[marked]).tobytes() != marked.tobytes():
+            marked = further
+        self.marked = _flat(marked)
+
+    def _follow(self, state: int, code: int) -> int:
+        """The state behind ``state`` and one more word, -1 if no item has that sequence."""
+        if self.code[state] == code:
+            return self.to[state]
+        low, high = self.branch[state], self.branch[state + 1]
+        if low < high:
+            at = bisect_left(self.more, code, low, high)
+            if at < high and self.more[at] == code:
+                return self.more_to[at]
+        return -1
+
     def hits(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
         """Which words lie in an occurrence of a window, and the items of those windows."""
-        hit, found = np.zeros(len(words), bool), set()
+        hit, windows = np.zeros(len(words), bool), set()
         codes = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words))
         edges = np.flatnonzero(np.diff(codes >= 0, prepend=False, append=False))
         for start, end in zip(edges[::2], edges[1::2]):
             if end - start >= self.shortest:
-                self._stream(codes[start:end].tolist(), int(start), hit, found)
-        return hit, found
+                self._stream(codes[start:end].tolist(), int(start), hit, windows)
+        owners = {owner for w in windows for owner in self.owners[self.owned[w] : self.owned[w + 1]]}
+        return hit, {self.names[owner] for owner in owners} - {None}
 
-    def _stream(self, codes: list[int], start: int, hit: np.ndarray, found: set[str]) -> None:
+    def _stream(self, codes: list[int], start: int, hit: np.ndarray, windows: set[int]) -> None:
         state = matched = 0
         for place, code in enumerate(codes, start + 1):
-            while state and code not in self.next[state]:
+            while state and (after := self._follow(state, code)) < 0:
                 state = self.link[state]
                 matched = self.length[state]
-            if code in self.next[state]:
-                state = self.next[state][code]
-                matched += 1
-            at = self.marked[state] if matched >= self.shortest else -1
-            while at > 0:
-                for size, items in self.windows[at].items():
+            # The start is followed by every known word.
+            state = after if state else self.starts[code]
+            matched += 1
+            at = self.marked[state] if matched >= self.shortest else 0
+            while at:
+                for window in range(self.first[at], self.first[at + 1]):
+                    size = self.sizes[window]
                     if size <= matched:
                         hit[place - size : place] = True
-                        found |= items
+                        windows.add(window)
                 at = self.marked[self.link[at]]
 
 

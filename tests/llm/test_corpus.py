@@ -1,6 +1,7 @@
 """Mixing, sharding, benchmark passages, and the pipeline of stages."""
 
 import random
+from array import array
 from collections import Counter, defaultdict
 
 import corpus_pipeline
@@ -111,3 +112,10 @@ def test_pipeline_stages(spark, data_root):
             assert docs.dtypes == before.dtypes and docs.count() > 0
         if name == "language":
             assert before.where("text rlike '\\\\p{L}'").count() == docs.count()
+
+
+def test_automaton_takes_few_bytes_per_word():
+    draw = random.Random(5)
+    items = [(str(k), [b"w%d" % int(draw.paretovariate(0.7)) for _ in range(80)]) for k in range(500)]
+    flat = [part for part in vars(decontamination.ItemAutomaton(items)).values() if isinstance(part, array)]
+    assert sum(len(part) * part.itemsize for part in flat) < 80 * 500 * 80
