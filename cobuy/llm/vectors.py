@@ -2,9 +2,9 @@
 
 Equal vectors are one node: a search for k rows needs only the k + 1 smallest
 ids among them. Nodes are dealt into shards by a hash of the vector. A shard's
-graph is a set of flat neighbour arrays, one per level. Searches descend the
-levels greedily, then widen a beam on the lowest one, many queries at a time.
-Shard results are merged by exact distance.
+graph is a set of flat neighbour arrays, one per level, built once and stored as
+one row. Searches descend the levels greedily, then widen a beam on the lowest
+one, many queries at a time. Shard results are merged by exact distance.
 """
 
 import math
@@ -18,10 +18,12 @@ from cobuy.sources.workspace import work_root
 
 LINKS = 16
 BEAM = 320
-SHARD_ROWS = 10_000
+# Larger shards take fewer searches, but a beam finds less in them.
+SHARD_ROWS = 20_000
 QUERY_ROWS = 50_000
 LARGE = 1e12
 MOST = {np.float32: 1e15, np.float64: 1e150}
+_GRAPH = "shard int, width int, vectors binary, links binary, ids binary, counts binary"
 
 
 def _nearest(found: np.ndarray, distances: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,13 +38,16 @@ def _nearest(found: np.ndarray, distances: np.ndarray, size: int) -> tuple[np.nd
 
 
 class SmallWorld:
-    """A hierarchical navigable small-world graph over the rows of ``x``."""
+    """A hierarchical navigable small-world graph over the rows of ``x``; ``links`` are its levels, if built before."""
 
-    def __init__(self, x: np.ndarray):
+    def __init__(self, x: np.ndarray, links: np.ndarray | None = None):
         self.x = x
         n = len(x)
         # Nodes are in random order, so the first n / LINKS**level of them are the members of a level.
         self.sizes = [max(1, n // LINKS**k) for k in range(max(1, math.ceil(math.log(max(n, 2), LINKS))))]
+        if links is not None:
+            self.levels = np.split(links.reshape(-1, 2 * LINKS), np.cumsum(self.sizes)[:-1])
+            return
         self.levels = [np.full((size, 2 * LINKS), -1, np.int32) for size in self.sizes]
         done = min(n, 4 * LINKS)
         self._insert(0, done)
@@ -142,28 +147,50 @@ class SmallWorld:
         return found, distances
 
 
+def _scaled(exact: np.ndarray) -> tuple[np.ndarray, float]:
+    """Vectors to search among, and what they were divided by.
+
+    Single precision holds usual vectors; large ones keep double, scaled so that their squares are finite.
+    """
+    largest = np.abs(exact).max()
+    scale = 2.0 ** max(0, int(np.log2(largest)) - 400)
+    return (exact / scale).astype(np.float32 if largest < LARGE else np.float64), scale
+
+
+def _build(nodes: pa.Table) -> pa.Table:
+    """One shard's graph as a row of flat arrays."""
+    order = np.random.default_rng(7).permutation(nodes.num_rows)
+    exact = np.array(nodes["vector"].to_pylist())[order]
+    ids = nodes["ids"].take(pa.array(order)).to_pylist()
+    links = np.concatenate(SmallWorld(_scaled(exact)[0]).levels)
+    flat = {"vectors": exact, "links": links, "ids": np.array([i for own in ids for i in own], np.int64),
+            "counts": np.array([len(own) for own in ids], np.int64)}
+    return pa.table({"shard": nodes["shard"][:1], "width": nodes["width"][:1],
+                     **{name: pa.array([values.tobytes()], pa.binary()) for name, values in flat.items()}})
+
+
 def _search_shard(k: int):
-    def search(nodes: pa.Table, queries: pa.Table) -> pa.Table:
+    def search(graphs: pa.Table, queries: pa.Table) -> pa.Table:
         out: tuple[list, list, list] = ([], [], [])
-        if nodes.num_rows and queries.num_rows:
-            order = np.random.default_rng(7).permutation(nodes.num_rows)
-            exact = np.array(nodes["vector"].to_pylist())[order]
-            ids = nodes["ids"].to_pylist()
-            # Single precision holds usual vectors; large ones keep double, scaled so that their squares are finite.
-            scale = 2.0 ** max(0, int(np.log2(np.abs(exact).max())) - 400)
-            kind = np.float32 if np.abs(exact).max() < LARGE else np.float64
-            graph = SmallWorld((exact / scale).astype(kind))
+        if graphs.num_rows and queries.num_rows:
+            read = lambda name, kind: np.frombuffer(graphs[name][0].as_py(), kind)
+            counts, owners = read("counts", np.int64), read("ids", np.int64)
+            ids = np.split(owners, np.cumsum(counts)[:-1])
+            exact = read("vectors", np.float64).reshape(len(counts), -1)
+            x, scale = _scaled(exact)
+            graph = SmallWorld(x, read("links", np.int32))
             names = queries["query_id"].to_pylist()
             wanted = np.array(queries["vector"].to_pylist())
-            for low in range(0, len(names), 1024):
+            for low in range(0, len(names), 512):
                 # A query beyond the shard's own scale stands at its edge.
-                asked = np.clip(wanted[low : low + 1024] / scale, -MOST[kind], MOST[kind])
-                found, _ = graph.search(asked.astype(kind), BEAM)
-                for name, vector, near in zip(names[low : low + 1024], wanted[low : low + 1024], found):
+                most = MOST[x.dtype.type]
+                asked = np.clip(wanted[low : low + 512] / scale, -most, most)
+                found, _ = graph.search(asked.astype(x.dtype), BEAM)
+                for name, vector, near in zip(names[low : low + 512], wanted[low : low + 512], found):
                     near = near[near >= 0]
                     shrink = max(scale, 2.0 ** max(0, int(np.log2(np.abs(vector).max())) - 400))
                     far = np.sqrt(((exact[near] / shrink - vector / shrink) ** 2).sum(axis=1)) * shrink
-                    best = sorted((d, i) for d, node in zip(far.tolist(), near) for i in ids[order[node]] if i != name)[:k]
+                    best = sorted((d, i) for d, node in zip(far.tolist(), near) for i in ids[node].tolist() if i != name)[:k]
                     out[0].extend([name] * len(best))
                     out[1].extend(i for _, i in best)
                     out[2].extend(d for d, _ in best)
@@ -181,7 +208,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
     id. Vectors that are null, empty, all zero or have null or non-finite parts
     take no part, on either side. Vectors of another length than the query's are
     not compared with it. Queries are searched in blocks of
-    ``QUERY_ROWS``, each block in every shard.
+    ``QUERY_ROWS``, each block in every shard's stored graph.
     """
     work_root(vectors.sparkSession)
 
@@ -199,9 +226,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
     shards = max(1, math.ceil(nodes.count() / SHARD_ROWS))
     blocks = max(1, math.ceil(asked.count() / QUERY_ROWS))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = nodes.select("vector", "ids", F.pmod(F.hash("vector"), F.lit(shards)).alias("shard"), every(blocks).alias("block"))
-    right = asked.select("query_id", "vector", F.pmod(F.hash("query_id"), F.lit(blocks)).alias("block"), every(shards).alias("shard"))
-    keys = ["shard", "block", F.size("vector")]
+    width = F.size("vector").alias("width")
+    graphs = (nodes.select("vector", "ids", F.pmod(F.hash("vector"), F.lit(shards)).alias("shard"), width)
+              .groupBy("shard", "width").applyInArrow(_build, _GRAPH).checkpoint())
+    left = graphs.select("*", every(blocks).alias("block"))
+    right = asked.select("query_id", "vector", F.pmod(F.hash("query_id"), F.lit(blocks)).alias("block"),
+                         every(shards).alias("shard"), width)
+    keys = ["shard", "block", "width"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
         _search_shard(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

@@ -146,6 +146,7 @@ def test_text_in_fields_and_drawings():
 @pytest.mark.parametrize("shard_rows", [10_000, 700])
 def test_nearest_vectors(spark, monkeypatch, shard_rows):
     monkeypatch.setattr("cobuy.llm.vectors.SHARD_ROWS", shard_rows)
+    monkeypatch.setattr("cobuy.llm.vectors.QUERY_ROWS", shard_rows // 100)  # 7: several blocks of queries
     x = np.random.default_rng(4).normal(size=(2000, 16)).round(3)
     x[500:900] = x[500]
     rows = [(k, v.tolist()) for k, v in enumerate(x)]
