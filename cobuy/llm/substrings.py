@@ -176,7 +176,7 @@ def _cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    block_bytes: int = 4 << 20) -> DataFrame:
+                    block_bytes: int = 4 << 20, bucket_bytes: int = 16 << 20) -> DataFrame:
     """Cut each passage of ``WINDOW`` words or more from all documents but the first that holds it.
 
     A word goes when a window over it also starts in a document with a smaller
@@ -187,16 +187,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null and empty texts have no words and give an empty text. Rows without an
     id rank behind all others. Rows with the same id count as one document:
     they cut nothing from each other. Only the two named columns are read.
-    Windows are compared by 63-bit codes.
+    Windows are compared by 63-bit codes. A task works on ``block_bytes`` of
+    text, or compares the codes from ``bucket_bytes`` of text, which take up to
+    three times as much memory; each block sends one row to each bucket.
     """
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     total = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(total / block_bytes))
+    blocks, buckets = (max(1, math.ceil(total / size)) for size in (block_bytes, bucket_bytes))
     dealt = slim.select("id", F.coalesce("id", F.lit(_LAST_ID)).alias("doc"), "text",
                         F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-    anchors = dealt.groupBy("block").applyInArrow(_anchors(blocks), _SENT)
+    anchors = dealt.groupBy("block").applyInArrow(_anchors(buckets), _SENT)
     shared = anchors.groupBy("bucket").applyInArrow(_shared, _SENT)
-    windows = dealt.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_windows(blocks), _SENT)
+    windows = dealt.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_windows(buckets), _SENT)
     repeats = windows.groupBy("bucket").applyInArrow(_shared, _SENT)
     cut = dealt.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(
         _cut, "id long, n_words long, n_removed long, kept binary")

@@ -76,7 +76,7 @@ def test_repeated_passages_match_brute_force(make_docs):
                     cut.update(range(k, k + 13))
             kept = b" ".join(w for k, w in enumerate(words) if k not in cut).decode()
             expected[doc] = (len(words), len(cut), kept)
-        got = without_repeats(make_docs(rows), block_bytes=block).collect()
+        got = without_repeats(make_docs(rows), block_bytes=block, bucket_bytes=3 * block).collect()
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in got} == expected
 
 
