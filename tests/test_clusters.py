@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cobuy.operators.clusters import connected_items
+from cobuy.operators.clusters import _joined, connected_items
 from cobuy.plans import graphs
 
 
@@ -53,3 +53,12 @@ def test_item_clusters_match_union_find(spark, data_root):
         for item, value in union_find(pairs).items():
             want[(*seg, item)] = value
     assert got == want and len(got) > 0
+
+
+def test_tasks_pass_on_one_link_per_joined_item(spark):
+    links = [(seg, f"i{a:02}", f"i{b:02}") for seg in ("S", None) for a in range(30) for b in range(30) if a % 3 == b % 3]
+    df = spark.createDataFrame(links, "segment string, item_a string, item_b string").coalesce(1)
+    left = df.mapInArrow(_joined, df.schema).collect()
+    assert len(left) == 2 * (30 - 3)
+    found = {(r.segment, r.item): r.cluster for r in connected_items(df, segment=["segment"]).collect()}
+    assert found == {(seg, f"i{k:02}"): f"i{k % 3:02}" for seg in ("S", None) for k in range(30)}
