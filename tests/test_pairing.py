@@ -29,3 +29,13 @@ def test_pairs_leave_their_task_with_final_sums(spark):
     weighted = pair_sums(rows, items, ["seg"], ["key"], 3, weights=["w"])
     got = {(r.seg, r.item_a, r.item_b): (r.ab0, r.ba0) for r in weighted.collect()}
     assert got == {p: (ab[p], ba[p]) for p in shared if ab[p] or ba[p]}
+
+
+def test_tallied_pairs_leave_their_task_as_counts(spark):
+    draw = random.Random(2)
+    held = sorted({(draw.choice(["S", None]), f"k{draw.randrange(30)}", f"i{draw.randrange(12):02}") for _ in range(300)}, key=str)
+    rows = spark.createDataFrame(held, "seg string, key string, item string").checkpoint()
+    shared = Counter((s, *sorted((a, b))) for (s, k, a), (t, other, b) in combinations(held, 2) if (s, k) == (t, other))
+    expected = Counter((s, count) for (s, _, _), count in shared.items() if count > 1)
+    found = pair_sums(rows, rows.select("seg", "item").distinct(), ["seg"], ["key"], 3, least=1, tally=True).collect()
+    assert {(r.seg, r.i): r.pairs for r in found} == expected and len(found) == len(expected)
