@@ -6,6 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from cobuy.operators.graph import similarity_graph
 from cobuy.operators.pairing import pair_sums
 
 
@@ -39,3 +40,13 @@ def test_tallied_pairs_leave_their_task_as_counts(spark):
     expected = Counter((s, count) for (s, _, _), count in shared.items() if count > 1)
     found = pair_sums(rows, rows.select("seg", "item").distinct(), ["seg"], ["key"], 3, least=1, tally=True).collect()
     assert {(r.seg, r.i): r.pairs for r in found} == expected and len(found) == len(expected)
+
+
+def test_tallied_graph_counts_the_edges_of_the_whole_graph(spark):
+    draw = random.Random(3)
+    rows = spark.createDataFrame([(draw.choice(["S", None]), f"k{draw.randrange(30)}", f"i{draw.randrange(12)}") for _ in range(400)],
+                                 "seg string, actor string, item string").checkpoint()
+    graph = similarity_graph(rows, ["seg"], min_intersection=1, heavy_items=3)
+    expected = Counter((e.seg, e.item_a == e.item_b, e.intersection_size) for e in graph.collect())
+    tallied = similarity_graph(rows, ["seg"], min_intersection=1, heavy_items=3, tally=True).collect()
+    assert {(t.seg, t.diagonal, t.intersection_size): t.edges for t in tallied} == expected and len(tallied) == len(expected)
