@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cobuy import SEGMENT
-from cobuy.operators.graph import EDGE_COLUMNS, HEAVY_KEY_ITEMS, jaccard_measure
+from cobuy.operators.graph import EDGE_COLUMNS, HEAVY_KEY_ITEMS, jaccard_measure, stored
 from cobuy.operators.joins import maybe_broadcast
+from cobuy.operators.pairing import pair_sums
 from cobuy.streaming.batches import BatchStore
 from cobuy.streaming.source import file_stream, start
 
@@ -40,27 +41,17 @@ def _touched(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def new_pairs(fresh: DataFrame, known: DataFrame, segment: Sequence[str] = SEGMENT,
               heavy_items: int = HEAVY_KEY_ITEMS) -> DataFrame:
-    """Pairs (segment..., item_a, item_b), item_a < item_b, that actors complete with their fresh items.
+    """(segment..., item_a, item_b, shared), item_a < item_b: how many actors complete each pair with their fresh items.
 
     Both sides have (segment..., actor, item), without common rows. A fresh
     item pairs with each known item and once with each other fresh one; known
-    items are never paired with each other. The work of an actor with many
-    items is a grid of tasks with at most ``heavy_items`` rows on each side.
+    items are never paired with each other. Pairs are added up block by block
+    of about ``heavy_items`` items, so each leaves its task once.
     """
-    key = F.struct(*segment, "actor").alias("key")
-    rows = fresh.select(key, "item", F.lit(True).alias("new")).unionByName(known.select(key, "item", F.lit(False).alias("new")))
-    grid = (rows.groupBy("key").agg(F.count_if("new").alias("fresh"), F.count(F.lit(1)).alias("all"))
-            .where((F.col("all") > heavy_items) & (F.col("fresh") > 0))
-            .select("key", F.ceil(F.col("fresh") / heavy_items).cast("int").alias("down"),
-                    F.ceil(F.col("all") / heavy_items).cast("int").alias("across")))
-    rows = rows.join(maybe_broadcast(grid), "key", "left").fillna(1, ["down", "across"])
-    own = lambda parts: F.pmod(F.xxhash64("item"), F.col(parts)).cast("int")
-    copies = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    left = rows.where("new").select("key", F.col("item").alias("left"), own("down").alias("row"), copies("across").alias("column"))
-    right = rows.select("key", F.col("item").alias("right"), F.col("new"), copies("down").alias("row"), own("across").alias("column"))
-    pairs = left.join(right, ["key", "row", "column"]).where(
-        (F.col("left") < F.col("right")) | (~F.col("new") & (F.col("left") > F.col("right"))))
-    return pairs.select("key.*", F.least("left", "right").alias("item_a"), F.greatest("left", "right").alias("item_b")).drop("actor")
+    side = lambda rows, new: rows.select(*segment, "actor", "item", F.lit(new).alias("m"))
+    rows = stored(side(fresh, 1).unionByName(side(known, 0)))
+    items = rows.select(*segment, "item").distinct()
+    return pair_sums(rows, items, segment, ["actor"], heavy_items, fresh=True).withColumnRenamed("i", "shared")
 
 
 class _State:
@@ -95,7 +86,7 @@ def _count_batch(state: _State, rows: DataFrame, batch: int, heavy_items: int) -
     state.vectors.add(rows.withColumn("whole", whole).join(seen, "whole", "left_anti").drop("whole"), batch)
     fresh = state.vectors.only(batch)
     known = known.withColumn("key", actor).join(fresh.select(actor.alias("key")).distinct(), "key", "left_semi")
-    shared = new_pairs(fresh, known, state.segment, heavy_items).groupBy(*state.pair_key).agg(F.count(F.lit(1)).alias("shared"))
+    shared = new_pairs(fresh, known, state.segment, heavy_items)
     ways = F.array(F.struct("item_a", "item_b"), F.struct(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b")))
     state.pairs.add(shared.select(*state.segment, F.inline(ways), "shared").withColumn(
         "bucket", _bucket(*state.segment, "item_a")), batch)

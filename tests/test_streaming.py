@@ -64,6 +64,12 @@ def test_new_pairs_leave_known_pairs_alone(spark):
     assert got == [(a, b) for a in range(100) for b in range(a + 1, 100) if a % 4 == 0 or b % 4 == 0]
 
 
+def test_new_pairs_have_one_row_for_all_actors(spark):
+    side = lambda items: spark.createDataFrame([(None, f"actor {k}", i) for k in range(50) for i in items], "seg string, actor string, item string")
+    pairs = new_pairs(side("ad"), side("bc"), ["seg"], heavy_items=2).collect()
+    assert sorted((r.item_a, r.item_b, r.shared) for r in pairs) == [(*p, 50) for p in ("ab", "ac", "ad", "bd", "cd")]
+
+
 def test_few_folders_hold_many_batches(spark, tmp_path):
     store = BatchStore(spark, f"{tmp_path}/store", "n long", lambda rows: rows.agg(F.sum("n").alias("n")))
     assert store.all().count() == 0 and store.batches() == 0
